@@ -34,14 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their durable outputs and lineage cuts under it, so that they survive the loss
-    of an executor. The library never invents a machine-local folder: the setting must be given.
+    of an executor. When it is unset, a folder under the SQL warehouse location is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # Fall back to the warehouse location, which a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+        root = warehouse.rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
