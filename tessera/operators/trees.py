@@ -168,9 +168,9 @@ class Compiled:
         nulls = np.zeros((m, len(self.features)), dtype=bool)
         for f, i in self.index.items():
             col = columns[f]
-            if f in self.vocab:
-                voc = self.vocab[f]
-                obj = np.asarray(col, dtype=object)
+            obj = np.asarray(col, dtype=object)
+            if f in self.vocab or any(isinstance(v, str) for v in obj):
+                voc = self.vocab.get(f, {})
                 nulls[:, i] = np.array([v is None for v in obj], dtype=bool)
                 vals[:, i] = [voc.get(v, -1) if v is not None else -1 for v in obj]
             else:
@@ -291,19 +291,20 @@ def shap_values(rows: DataFrame, ens: Ensemble, features: list[str], key: str =
     return src.mapInArrow(kernel, schema)
 
 
-def predict_permuted(rows: DataFrame, ens: Ensemble, features: list[str], feature_col: str = "_feature",
-                     donor_num: str = "_donor_num", donor_cat: str = "_donor_cat") -> DataFrame:
-    """Score rows whose feature named in ``feature_col`` is replaced by a donor value.
+def permuted_losses(rows: DataFrame, ens: Ensemble, features: list[str], label: str = "ct",
+                    donor_prefix: str = "_d_", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per row: the change in squared error when each feature in turn takes the donor's value.
 
-    Adds ``prediction`` (original) and ``permuted_prediction`` columns; every other column passes
-    through. Used by permutation importance, where each row is scored once per (feature, repeat).
+    ``rows`` holds the features, the label and, for every feature, a donor value in column
+    ``donor_prefix + feature``. Returns ``keep`` columns plus ``delta``: an array with, for each
+    feature, ``(label - permuted prediction)^2 - (label - prediction)^2``. A feature the model
+    never splits on gives exactly 0.
     """
     spark = rows.sparkSession
     compiled = Compiled(ens, features)
     bc = spark.sparkContext.broadcast(compiled)
-    schema = T.StructType(rows.schema.fields + [T.StructField("prediction", T.DoubleType(), False),
-                                                T.StructField("permuted_prediction", T.DoubleType(), False)])
-    names = rows.columns
+    fields = {f.name: f for f in rows.schema.fields}
+    schema = T.StructType([fields[k] for k in keep] + [T.StructField("delta", T.ArrayType(T.DoubleType()), False)])
 
     def kernel(batches):
         c = bc.value
@@ -311,23 +312,18 @@ def predict_permuted(rows: DataFrame, ens: Ensemble, features: list[str], featur
             if batch.num_rows == 0:
                 continue
             cols = _batch_columns(batch, c.features)
+            donors = _batch_columns(batch, [donor_prefix + f for f in c.features])
+            y = np.asarray(batch.column(label).to_numpy(zero_copy_only=False), dtype=np.float64)
             vals, nulls = c.encode(cols)
-            pred = c.predict(vals, nulls)
-            which = np.asarray(batch.column(feature_col).to_pylist(), dtype=object)
-            dn = np.asarray(batch.column(donor_num).to_pylist(), dtype=object)
-            dc = np.asarray(batch.column(donor_cat).to_pylist(), dtype=object)
-            swapped = dict(cols)
-            for f in c.features:
-                mask = which == f
-                if not mask.any():
-                    continue
-                col = swapped[f].copy()
-                col[mask] = (dc if f in c.vocab else dn)[mask]
-                swapped[f] = col
-            pvals, pnulls = c.encode(swapped)
-            perm = c.predict(pvals, pnulls)
-            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [
-                pa.array(pred, type=pa.float64()), pa.array(perm, type=pa.float64())],
-                names=names + ["prediction", "permuted_prediction"])
+            base_err = (y - c.predict(vals, nulls)) ** 2
+            out = np.zeros((batch.num_rows, len(c.features)), dtype=np.float64)
+            for j, f in enumerate(c.features):
+                swapped = dict(cols)
+                swapped[f] = donors[donor_prefix + f]
+                pv, pn = c.encode(swapped)
+                out[:, j] = (y - c.predict(pv, pn)) ** 2 - base_err
+            arr = pa.FixedSizeListArray.from_arrays(pa.array(out.reshape(-1), type=pa.float64()), len(c.features))
+            yield pa.RecordBatch.from_arrays([batch.column(k) for k in keep] + [arr.cast(pa.list_(pa.float64()))],
+                                             names=list(keep) + ["delta"])
 
     return rows.mapInArrow(kernel, schema)

@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -68,3 +69,29 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers when it is not installed on them.
+
+    The package folder is zipped once per process and added with ``addPyFile``, which is how
+    Spark distributes Python code to executors.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    conf_key = "spark.tessera.shipped"
+    if spark.conf.get(conf_key, "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tessera-pkg-")
+    archive = os.path.join(out_dir, "tessera.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(conf_key, "true")
