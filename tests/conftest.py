@@ -79,8 +79,8 @@ def _norm_value(v):
         return v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, decimal.Decimal):
         return v
     return v
