@@ -115,8 +115,45 @@ def prediction_expr(ens: Ensemble, cols: dict[str, Column] | None = None) -> Col
     return total if total is not None else F.lit(0.0)
 
 
-def predict(rows: DataFrame, ens: Ensemble, key: str = "contract_id") -> DataFrame:
-    return rows.select(key, prediction_expr(ens).alias("prediction"))
+# Ensembles up to this many nodes are compiled into one expression; larger ones are scored by
+# the NumPy kernel, since a very deep expression tree overwhelms code generation.
+MAX_EXPRESSION_NODES = 2_000
+
+
+def n_nodes(ens: Ensemble) -> int:
+    return sum(len(t.nodes) for t in ens.trees)
+
+
+def predict(rows: DataFrame, ens: Ensemble, key: str = "contract_id", features: list[str] | None = None,
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, the ``keep`` columns and the ensemble's ``prediction`` for every row."""
+    if n_nodes(ens) <= MAX_EXPRESSION_NODES:
+        return rows.select(key, *keep, prediction_expr(ens).alias("prediction"))
+    feats = features or sorted(ens.split_features)
+    return predict_kernel(rows, ens, feats, key, keep)
+
+
+def predict_kernel(rows: DataFrame, ens: Ensemble, features: list[str], key: str = "contract_id",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Batch scoring with the broadcast NumPy form of the ensemble (Arrow batches, no shuffle)."""
+    spark = rows.sparkSession
+    bc = spark.sparkContext.broadcast(Compiled(ens, features))
+    fields = {f.name: f for f in rows.schema.fields}
+    schema = T.StructType([fields[key], *[fields[k] for k in keep],
+                           T.StructField("prediction", T.DoubleType(), False)])
+    cols = [key, *[k for k in keep if k != key], *[f for f in features if f != key and f not in keep]]
+
+    def kernel(batches):
+        c = bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            vals, nulls = c.encode(_batch_columns(batch, c.features))
+            pred = c.predict(vals, nulls)
+            yield pa.RecordBatch.from_arrays([batch.column(key), *[batch.column(k) for k in keep],
+                                              pa.array(pred, type=pa.float64())], names=[key, *keep, "prediction"])
+
+    return rows.select(*cols).mapInArrow(kernel, schema)
 
 
 # --------------------------------------------------------------------------- NumPy kernels

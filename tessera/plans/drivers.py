@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import boosting as bt
 from tessera.operators import contracts as ct
 from tessera.operators import explain as ex
 from tessera.operators import features as ft
@@ -26,17 +27,20 @@ def _ensemble(spark: SparkSession, tables_dir: str) -> tr.Ensemble:
     return tr.load_ensemble(read_table(spark, tables_dir, "tree_nodes"))
 
 
-def shap_table(spark: SparkSession, tables_dir: str, ens: tr.Ensemble | None = None) -> DataFrame:
-    """SHAP values of every labelled contract, with its label, encoded values and categories."""
-    rows = modelling_rows(spark, tables_dir)
-    lookup = ft.code_lookup(ft.category_codes(rows))
+def shap_for(rows: DataFrame, ens: tr.Ensemble, codes_from: DataFrame | None = None) -> DataFrame:
+    """SHAP values of ``rows`` with their label, encoded feature values and categories."""
+    lookup = ft.code_lookup(ft.category_codes(codes_from if codes_from is not None else rows))
     enc = [ft.encoded_column(f, lookup) if f in ft.CATEGORICAL_FEATURES else F.col(f).cast("double")
            for f in ft.MODEL_FEATURES]
     rows = rows.withColumn("x", F.array(*enc))
-    ens = ens or _ensemble(spark, tables_dir)
     return tr.shap_values(rows, ens, list(ft.MODEL_FEATURES), extra=("ct", "x", *ft.CATEGORICAL_FEATURES))
 
 
+def shap_table(spark: SparkSession, tables_dir: str, ens: tr.Ensemble | None = None) -> DataFrame:
+    """SHAP values of every labelled contract under the fixed ensemble."""
+    return shap_for(modelling_rows(spark, tables_dir), ens or _ensemble(spark, tables_dir))
+
+
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction for every valid contract, labelled or not, as one compiled expression."""
     derived = ft.derive_features(valid_contracts(spark, tables_dir))
@@ -167,6 +171,62 @@ def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.commit(scored, work_path(spark, "tables", "scored_contracts"))
 
 
+# --------------------------------------------------------------------------- fitted model
+
+def model_root(spark: SparkSession) -> str:
+    return work_path(spark, "models", "premium_ratio")
+
+
+def _fit(spark: SparkSession, tables_dir: str):
+    rows = ft.with_split(modelling_rows(spark, tables_dir))
+    train = rows.filter(F.col("split") == "train").drop("split")
+    test = rows.filter(F.col("split") == "test").drop("split")
+    fit = bt.fit_boosted_trees(train, test, model_root(spark))
+    return rows, train, test, fit
+
+
+def _metrics(scored: DataFrame) -> DataFrame:
+    err = F.col("ct") - F.col("prediction")
+    m = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
+                   F.var_pop("ct").alias("var"))
+    return m.select("n", "mae", F.sqrt("mse").alias("rmse"),
+                    F.when(F.col("var") > 0, 1.0 - F.col("mse") / F.col("var")).alias("r2"))
+
+
+def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of the fitted model; the model is saved and its test metrics committed."""
+    _, _, test, fit = _fit(spark, tables_dir)
+    ens = tr.load_ensemble(fit.nodes)
+    scored = tr.predict(test, ens, features=list(ft.MODEL_FEATURES), keep=("ct",))
+    store.commit(_metrics(scored), f"{fit.root}/test_metrics")
+    return scored.select("contract_id", "prediction")
+
+
+def best_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bt.rounds_report(_fit(spark, tables_dir)[3])
+
+
+def driver_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit, four importance measures, consensus ranking with labels; the ranking is committed.
+
+    SHAP values of the training rows are committed beside the model for the explanation
+    tables, and the test metrics as in :func:`fit_boosted_trees`.
+    """
+    rows, train, test, fit = _fit(spark, tables_dir)
+    ens = tr.load_ensemble(fit.nodes)
+    scored = tr.predict(test, ens, features=list(ft.MODEL_FEATURES), keep=("ct",))
+    store.commit(_metrics(scored), f"{fit.root}/test_metrics")
+    sv = store.commit(shap_for(train, ens, codes_from=rows), f"{fit.root}/train_shap")
+    perm = im.permutation_importance(test, ens).select("feature", F.col("perm_mean").alias("importance"))
+    combined = im.combine_importances(native=im.prediction_change_importance(fit.nodes),
+                                      loss_change=im.loss_change_importance(sv),
+                                      shap=im.shap_importance(sv), permutation=perm)
+    shares = im.importance_share(im.to_long(combined))
+    labels = im.attach_labels(read_table(spark, tables_dir, "feature_meta"))
+    report = im.ranking_report(im.consensus_rank(shares), shares, labels, im.METHODS).drop("mean_rank_txt")
+    return store.commit(report, f"{fit.root}/ranking")
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 def _feature_value_sql(numeric: bool) -> str:
