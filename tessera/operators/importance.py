@@ -36,11 +36,12 @@ def prediction_change_importance(nodes: DataFrame, features=MODEL_FEATURES) -> D
     """
     spark = nodes.sparkSession
     n = nodes.dropDuplicates(["tree_id", "node_id"])
-    is_split = F.col("feature").isNotNull() & F.col("left_node").isNotNull() & F.col("right_node").isNotNull()
+    is_split = F.col("feature").isNotNull()
     leaves = n.filter(~is_split).select("tree_id", F.col("node_id").alias("anc"), "cover",
                                         F.coalesce("value", F.lit(0.0)).alias("value"))
     edges = n.filter(is_split).select(F.col("tree_id").alias("et"), F.col("node_id").alias("parent"),
-                                      F.explode(F.array("left_node", "right_node")).alias("child"))
+                                      F.explode(F.array("left_node", "right_node")).alias("child")).filter(
+        F.col("child").isNotNull())
     pairs, frontier = leaves, leaves
     for _ in range(256):
         step = (frontier.join(edges, (F.col("tree_id") == F.col("et")) & (F.col("anc") == F.col("child")))

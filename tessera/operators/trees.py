@@ -51,7 +51,11 @@ class Tree:
     nodes: dict[int, Node] = field(default_factory=dict)
 
     def is_leaf(self, n: Node) -> bool:
-        return n.feature is None or n.left is None or n.right is None
+        return n.feature is None
+
+    def child(self, node_id: int | None) -> Node | None:
+        """The node a branch points to, or None when the branch leads nowhere."""
+        return None if node_id is None else self.nodes.get(node_id)
 
 
 @dataclass
@@ -97,8 +101,10 @@ def _goes_left(n: Node, col: Column) -> Column:
     return F.when(col.isNull(), F.lit(bool(n.missing_left))).otherwise(present)
 
 
-def _tree_expr(t: Tree, node_id: int, cols: dict[str, Column]) -> Column:
-    n = t.nodes[node_id]
+def _tree_expr(t: Tree, node_id: int | None, cols: dict[str, Column]) -> Column:
+    n = t.child(node_id)
+    if n is None:
+        return F.lit(0.0)
     if t.is_leaf(n):
         return F.lit(float(n.value if n.value is not None else 0.0))
     col = cols.get(n.feature, F.col(n.feature))
@@ -184,18 +190,22 @@ class Compiled:
                     cats = np.array(sorted(self.vocab[n.feature][c] for c in n.categories), dtype=np.int64)
                 splits[n.node_id] = (self.index[n.feature], n.threshold, cats, n.missing_left)
             # leaf paths: (leaf value, [(split node, goes_left, child/parent cover ratio)])
-            stack = [(0, [])]
+            stack = [(0, [])] if 0 in t.nodes else []
             while stack:
                 nid, path = stack.pop()
-                n = t.nodes[nid]
+                n = t.child(nid)
+                if n is None:
+                    # a branch to a missing node ends the path with no contribution
+                    leaves.append((0.0, path, 0.0))
+                    continue
                 if t.is_leaf(n):
                     leaves.append((float(n.value if n.value is not None else 0.0), path, n.cover))
                     continue
                 for child, left in ((n.left, True), (n.right, False)):
-                    c = t.nodes[child]
-                    ratio = c.cover / n.cover if n.cover else 0.0
+                    c = t.child(child)
+                    ratio = c.cover / n.cover if (c is not None and n.cover) else 0.0
                     stack.append((child, path + [(nid, left, ratio)]))
-            root_cover = t.nodes[0].cover
+            root_cover = t.nodes[0].cover if 0 in t.nodes else 0.0
             self.trees.append((float(t.weight), splits, leaves, root_cover))
 
     def encode(self, columns: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

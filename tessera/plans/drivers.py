@@ -251,11 +251,12 @@ walk(contract_id, tree_id, node_id) AS (
   SELECT w.contract_id, w.tree_id, CASE WHEN {goes_left} THEN n.left_node ELSE n.right_node END
   FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   JOIN f ON f.contract_id = w.contract_id
-  WHERE n.feature IS NOT NULL AND n.left_node IS NOT NULL)
-SELECT w.contract_id, sum(n.weight * n.value) AS prediction
-FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
-WHERE n.feature IS NULL OR n.left_node IS NULL
-GROUP BY w.contract_id
+  WHERE n.feature IS NOT NULL),
+ids AS (SELECT DISTINCT contract_id FROM f)
+SELECT ids.contract_id, coalesce(sum(n.weight * n.value), 0) AS prediction
+FROM ids LEFT JOIN walk w ON w.contract_id = ids.contract_id
+LEFT JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature IS NULL
+GROUP BY ids.contract_id
 """
 
 
@@ -279,18 +280,18 @@ _FEATURE_VALUES = ", ".join(f"('{f}')" for f in ft.MODEL_FEATURES)
 PREDICTION_CHANGE_SQL = f"""
 WITH RECURSIVE n AS (SELECT DISTINCT * FROM tree_nodes),
 anc(tree_id, anc, cover, value) AS (
-  SELECT tree_id, node_id, cover, coalesce(value, 0) FROM n WHERE feature IS NULL OR left_node IS NULL
+  SELECT tree_id, node_id, cover, coalesce(value, 0) FROM n WHERE feature IS NULL
   UNION ALL
   SELECT a.tree_id, p.node_id, a.cover, a.value FROM anc a
   JOIN n p ON p.tree_id = a.tree_id AND (p.left_node = a.anc OR p.right_node = a.anc)
-  WHERE p.feature IS NOT NULL AND p.left_node IS NOT NULL),
+  WHERE p.feature IS NOT NULL),
 nv AS (SELECT tree_id, anc AS node_id, sum(cover * value) / sum(cover) AS v FROM anc GROUP BY ALL),
 s AS (
   SELECT p.feature, l.cover AS cl, lv.v * p.weight AS vl, r.cover AS cr, rv.v * p.weight AS vr
   FROM n p
   JOIN n l ON l.tree_id = p.tree_id AND l.node_id = p.left_node JOIN nv lv ON lv.tree_id = p.tree_id AND lv.node_id = p.left_node
   JOIN n r ON r.tree_id = p.tree_id AND r.node_id = p.right_node JOIN nv rv ON rv.tree_id = p.tree_id AND rv.node_id = p.right_node
-  WHERE p.feature IS NOT NULL AND p.left_node IS NOT NULL),
+  WHERE p.feature IS NOT NULL),
 c AS (SELECT feature, sum(cl * (vl - m) * (vl - m) + cr * (vr - m) * (vr - m)) AS s
       FROM (SELECT *, (cl * vl + cr * vr) / (cl + cr) AS m FROM s) GROUP BY feature),
 fs AS (SELECT fl.feature, coalesce(c.s, 0) AS s FROM (VALUES {_FEATURE_VALUES}) fl(feature) LEFT JOIN c USING (feature))

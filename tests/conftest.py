@@ -108,8 +108,16 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
+def _key_part(x):
+    if isinstance(x, float):
+        return f"{x:.6e}"
+    if isinstance(x, tuple):
+        return str(tuple(_key_part(v) for v in x))
+    return str(x)
+
+
 def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, _key_part(x)) for x in row)
 
 
 def assert_frames_match(spark_df, duck_df: pd.DataFrame, rel: float = 1e-9):
