@@ -208,23 +208,38 @@ class Compiled:
             root_cover = t.nodes[0].cover if 0 in t.nodes else 0.0
             self.trees.append((float(t.weight), splits, leaves, root_cover))
 
-    def encode(self, columns: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """(values, nulls) matrices; categories become vocabulary indexes (-1 when unseen)."""
+    def _encode_arrow(self, f: str, col) -> tuple[np.ndarray, np.ndarray]:
+        import pyarrow.compute as pc
+
+        if isinstance(col, pa.ChunkedArray):
+            col = col.combine_chunks()
+        isnull = col.is_null().to_numpy(zero_copy_only=False)
+        if pa.types.is_string(col.type) or pa.types.is_large_string(col.type):
+            keys = list(self.vocab.get(f, {}))
+            if not keys:
+                return np.full(len(col), -1.0), isnull
+            idx = pc.index_in(col, value_set=pa.array(keys, type=col.type))
+            return pc.fill_null(idx, -1).to_numpy(zero_copy_only=False).astype(np.float64), isnull
+        vals = pc.fill_null(col.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False).astype(np.float64)
+        nan = np.isnan(vals)
+        vals[nan] = 0.0
+        return vals, isnull | nan
+
+    def encode(self, columns: dict) -> tuple[np.ndarray, np.ndarray]:
+        """(values, nulls) matrices; categories become vocabulary indexes (-1 when unseen).
+
+        Columns may be Arrow arrays (the fast path, used inside tasks) or Python sequences.
+        """
         m = len(next(iter(columns.values()))) if columns else 0
         vals = np.zeros((m, len(self.features)), dtype=np.float64)
         nulls = np.zeros((m, len(self.features)), dtype=bool)
         for f, i in self.index.items():
             col = columns[f]
-            obj = np.asarray(col, dtype=object)
-            if f in self.vocab or any(isinstance(v, str) for v in obj):
-                voc = self.vocab.get(f, {})
-                nulls[:, i] = np.array([v is None for v in obj], dtype=bool)
-                vals[:, i] = [voc.get(v, -1) if v is not None else -1 for v in obj]
-            else:
-                arr = np.asarray(col, dtype=object)
-                isnull = np.array([v is None or (isinstance(v, float) and np.isnan(v)) for v in arr], dtype=bool)
-                nulls[:, i] = isnull
-                vals[:, i] = np.where(isnull, 0.0, np.array([0.0 if v is None else float(v) for v in arr]))
+            if not isinstance(col, (pa.Array, pa.ChunkedArray)):
+                col = pa.array(list(col), from_pandas=True)
+                if pa.types.is_null(col.type):
+                    col = col.cast(pa.float64())
+            vals[:, i], nulls[:, i] = self._encode_arrow(f, col)
         return vals, nulls
 
     @staticmethod
@@ -299,8 +314,8 @@ class Compiled:
         return phi
 
 
-def _batch_columns(batch: pa.RecordBatch, names: list[str]) -> dict[str, np.ndarray]:
-    return {n: np.asarray(batch.column(n).to_pylist(), dtype=object) for n in names}
+def _batch_columns(batch: pa.RecordBatch, names: list[str]) -> dict[str, pa.Array]:
+    return {n: batch.column(n) for n in names}
 
 
 def shap_values(rows: DataFrame, ens: Ensemble, features: list[str], key: str = "contract_id",
