@@ -131,3 +131,35 @@ def test_question_stream_survives_restart(spark):
     raw = store.read(spark, f"{run}/answers")
     assert raw.count() == questions.count() == streamed.count()
     assert raw.select("query_id").distinct().count() == raw.count()
+
+
+def test_chat_stream_equals_replay_without_late_turns(spark):
+    from tessera.functions.embedders import DEFAULT_EMBEDDER
+    from tessera.operators import chat as ch
+    from tessera.plans.chat import COMPACT_CHAT_TEMPLATE
+    from tessera.plans.documents import _searchable
+    from tessera.streaming import chat as sc
+
+    folder = tables_dir("sf0.001")
+    turns = spark.read.parquet(f"{folder}/chat_turns.parquet")
+    landing = fresh_work_path(spark, "chat-landing")
+    us = turns.withColumn("_t", F.unix_micros("received_at"))
+    lo, hi = us.agg(F.min("_t"), F.max("_t")).first()
+    width = (hi - lo) // 4 + 1
+    for i in range(4):
+        us.filter((F.col("_t") >= lo + i * width) & (F.col("_t") < lo + (i + 1) * width)).drop("_t") \
+            .coalesce(1).write.mode("append").parquet(landing)
+    work = fresh_work_path(spark, "chat-stream")
+    index = _searchable(spark, folder)
+    stream = spark.readStream.schema(turns.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    q = sc.start_chat_streams(spark, stream, index, DEFAULT_EMBEDDER, work, COMPACT_CHAT_TEMPLATE)
+    sc.finish_chat_streams(spark, q, work)
+    got = sc.answered(spark, work)
+    late = (store.read(spark, f"{work}/late").select("conv_id", "turn") if store.is_committed(spark, f"{work}/late")
+            else spark.createDataFrame([], "conv_id long, turn long"))
+    kept = turns.join(late, ["conv_id", "turn"], "left_anti")
+    want = ch.chat_replay(ch.session_cutoff(ch.dedupe_turns(kept)), index, DEFAULT_EMBEDDER,
+                          template=COMPACT_CHAT_TEMPLATE)
+    cols = ["conv_id", "turn", "question", "n_prior", "history", "n_hits", "answer"]
+    assert got.count() == want.count() > 0
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
