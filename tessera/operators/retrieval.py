@@ -21,7 +21,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,8 +131,6 @@ def _topk_candidates_broadcast(qids, qmat, index: DataFrame, k: int, cid: str, c
                            T.StructField(cid, T.StringType(), False),
                            T.StructField("score", T.DoubleType(), False),
                            *_payload_schema(index, payload)])
-    arrow_schema = pa.schema([pa.field(qid_name, pa.int64()), pa.field(cid, pa.string()),
-                              pa.field("score", pa.float64())])
 
     def score_partition(batches):
         ids, qm = block.value
@@ -152,7 +149,6 @@ def _topk_candidates_broadcast(qids, qmat, index: DataFrame, k: int, cid: str, c
                 names.append(p)
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
-    del arrow_schema
     src = _ensure_parallel(index.select(cid, cvec, *payload))
     return src.mapInArrow(score_partition, schema)
 
@@ -172,20 +168,36 @@ def _topk_candidates_grid(questions: DataFrame, index: DataFrame, k: int, qid: s
                            T.StructField("score", T.DoubleType(), False),
                            *_payload_schema(index, payload)])
 
-    def score_cell(qp: pd.DataFrame, cp: pd.DataFrame) -> pd.DataFrame:
-        if len(qp) == 0 or len(cp) == 0:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        qm = np.stack(qp["_qvec"].to_numpy()).astype(np.float32)
-        cm = np.stack(cp[cvec].to_numpy()).astype(np.float32)
-        cids = cp[cid].to_numpy()
+    score_cell = _arrow_cell_scorer(schema, "_qid", "_qvec", qid, cid, cvec, payload, k, dim)
+    return (q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb"))
+            .applyInArrow(score_cell, schema))
+
+
+def _arrow_cell_scorer(schema: T.StructType, q_id: str, q_vec: str, qid: str, cid: str, cvec: str,
+                       payload: tuple[str, ...], k: int, dim: int):
+    """Cogroup kernel: local top-k of one block of questions against one block of chunks (Arrow in/out)."""
+    names = [f.name for f in schema.fields]
+
+    def score(qt: pa.Table, ct: pa.Table) -> pa.Table:
+        if qt.num_rows == 0 or ct.num_rows == 0:
+            return _empty_table(schema)
+        qm = arrow_list_to_matrix(qt.column(q_vec), dim)
+        cm = arrow_list_to_matrix(ct.column(cvec), dim)
+        cids = ct.column(cid).to_numpy()
         qi, ci, sc = topk_pairs(qm, cm, cids, k)
-        out = {qid: qp["_qid"].to_numpy()[qi], cid: cids[ci], "score": sc}
-        for p in payload:
-            out[p] = cp[p].to_numpy()[ci]
-        return pd.DataFrame(out)
+        take = pa.array(ci, type=pa.int64())
+        cols = [qt.column(q_id).take(pa.array(qi, type=pa.int64())), ct.column(cid).take(take),
+                pa.array(sc, type=pa.float64())]
+        cols += [ct.column(p).take(take) for p in payload]
+        return pa.Table.from_arrays(cols, names=names)
 
-    return (q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb"))
-            .applyInPandas(score_cell, schema))
+    return score
+
+
+def _empty_table(schema: T.StructType) -> pa.Table:
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    return to_arrow_schema(schema).empty_table()
 
 
 def rank_candidates(cands: DataFrame, k: int, qid: str = "query_id", cid: str = "chunk_id") -> DataFrame:
@@ -425,19 +437,8 @@ def ann_join(questions: DataFrame, index: DataFrame, cells: DataFrame, k: int =
                            T.StructField("score", T.DoubleType(), False),
                            *_payload_schema(index, payload)])
 
-    def score_cell(qp: pd.DataFrame, cp: pd.DataFrame) -> pd.DataFrame:
-        if len(qp) == 0 or len(cp) == 0:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        qm = np.stack(qp["_qvec"].to_numpy()).astype(np.float32)
-        cm = np.stack(cp[cvec].to_numpy()).astype(np.float32)
-        ids = cp[cid].to_numpy()
-        qi, ci, sc = topk_pairs(qm, cm, ids, k)
-        out = {qid: qp["_qid"].to_numpy()[qi], cid: ids[ci], "score": sc}
-        for p in payload:
-            out[p] = cp[p].to_numpy()[ci]
-        return pd.DataFrame(out)
-
-    cands = q.groupBy("cell", "_salt").cogroup(c.groupBy("cell", "_salt")).applyInPandas(score_cell, schema)
+    score_cell = _arrow_cell_scorer(schema, "_qid", "_qvec", qid, cid, cvec, payload, k, dim)
+    cands = q.groupBy("cell", "_salt").cogroup(c.groupBy("cell", "_salt")).applyInArrow(score_cell, schema)
     ranked = rank_candidates(cands, k, qid, cid)
     return ranked.select(F.col(qid).cast("long").alias(qid), F.col("rank").cast("int").alias("rank"),
                          cid, "score", *payload)
