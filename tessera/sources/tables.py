@@ -11,7 +11,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Open one table lazily; Catalyst pushes later filters and projections into the scan."""
+    """Open one table lazily; Catalyst pushes later filters and projections into the scan.
+
+    Also makes sure the Python workers can import this package (once per session), since the
+    jobs built on the table may run Python stages.
+    """
+    from tessera.session import ship_package
+
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
