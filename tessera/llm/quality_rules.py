@@ -44,14 +44,14 @@ DEFAULT_RULES = (
 def _repeated_window_words(words: Column, size: int) -> Column:
     """Number of words inside ``size``-word windows that occur twice or more in the text."""
 
-    def widen(hashes: Column, step: int) -> Column:
-        return let(hashes, lambda h: F.transform(
-            F.slice(h, F.lit(1), F.greatest(F.size(h) - step, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(h, i + step))))
+    def widen(items: Column, step: int) -> Column:
+        return let(items, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + step))))
 
-    hashes, width = F.transform(words, lambda w: F.xxhash64(w)), 1
+    hashes, width = words, 1
     while width < size:
         step = min(width, size - width)
         hashes, width = widen(hashes, step), width + step
+    hashes = F.slice(hashes, F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(0)))
 
     def covered(h: Column) -> Column:
         def repeated(s: Column) -> Column:
@@ -74,17 +74,17 @@ def quality_of(text: Column, lang: Column, rules: Sequence[Rule] = DEFAULT_RULES
     ``max_repeated_percent`` of their words in repeated windows. A null text counts as empty and
     fails. The stop-word rule only judges languages that have a list; a null language has none.
     """
-    blank_free = F.translate(F.coalesce(text, F.lit("")), SPACES, "")
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    text = F.coalesce(text, F.lit(""))
+    count = lambda signs: sum((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(s), F.lit(""))) for s in signs),
+                              start=F.lit(0)).cast("long")
+    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     stop_words = sorted({v for words in STOP_WORDS.values() for w in words for v in (w, w.capitalize(), w.upper())})
     counts = let(split_words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
+        F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.size(F.filter(w, lambda x: x.isin(stop_words))).alias("n_stop_words"),
         _repeated_window_words(w, window).alias("n_repeat_words")))
-    chars = let(blank_free, lambda t: F.struct(
-        F.length(t).cast("long").alias("word_chars"),
-        (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.length(t) - F.length(F.translate(t, "!", ""))).alias("n_exclamations")))
+    chars = F.struct(count(SYMBOLS).alias("n_symbols"), count("!").alias("n_exclamations"))
     line_counts = let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
 
@@ -93,7 +93,7 @@ def quality_of(text: Column, lang: Column, rules: Sequence[Rule] = DEFAULT_RULES
         per_word = lambda x: x / F.greatest(c["n_words"], F.lit(1))
         known_lang = F.coalesce(lang.isin(list(STOP_WORDS)), F.lit(False))
         measures = {
-            "chars_per_word": per_word(t["word_chars"]),
+            "chars_per_word": per_word(c["word_chars"]),
             "symbols_per_word": per_word(t["n_symbols"]),
             "exclamations_per_word": per_word(t["n_exclamations"]),
             "stop_word_share": F.when(known_lang, per_word(c["n_stop_words"])),
@@ -104,7 +104,7 @@ def quality_of(text: Column, lang: Column, rules: Sequence[Rule] = DEFAULT_RULES
                    | (measures[r.measure] > r.high if r.high is not None else F.lit(False)), F.lit(r.name))
             for r in rules]).cast("array<string>"))
         base = (c["n_words"] < min_words) | (100 * c["n_repeat_words"] > max_repeated_percent * c["n_words"])
-        return F.struct(c["n_words"].alias("n_words"), t["word_chars"].alias("word_chars"),
+        return F.struct(c["n_words"].alias("n_words"), c["word_chars"].alias("word_chars"),
                         t["n_symbols"].alias("n_symbols"), n["n_dup_lines"].alias("n_dup_lines"),
                         c["n_repeat_words"].alias("n_repeat_words"), base.alias("base_failed"),
                         failed.alias("failed_rules"))
