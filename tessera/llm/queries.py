@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.chat_format import format_chats, loss_text, read_turns
+from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import quality_of
+from tessera.llm.source_mixing import mixing_plan, with_copies
+from tessera.llm.word_counts import word_count
 from tessera.sources.tables import read_table
 
 
@@ -23,3 +26,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, failed rules and the verdict of the quality rules for every document."""
     docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", quality_of(F.col("text"), F.col("lang")).alias("q")).select("doc_id", "q.*")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix with weights 1, 2, 3 takes, repeats counted."""
+    docs = read_table(spark, tables_dir, "documents")
+    return (with_copies(docs, mixing_plan(docs)).withColumn("size", word_count("text"))
+            .select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken")))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence, and the place in it, of every piece of every document."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
