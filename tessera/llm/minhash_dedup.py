@@ -162,4 +162,4 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     out = signed.join(named, ["tag", "tag2"], "left").select(
         F.col("id").alias(key), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
-    return out.withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False)))
+    return out.withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.chat_format import format_chats, loss_text, read_turns
+from tessera.llm.embedding_dedup import linked_vectors
+from tessera.llm.line_dedup import drop_repeated_lines
+from tessera.llm.minhash_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import quality_of
 from tessera.llm.source_mixing import mixing_plan, with_copies
@@ -38,3 +41,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence, and the place in it, of every piece of every document."""
     return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document; the smallest id of a group is kept."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, and the runs cut."""
+    return drop_repeated_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "removed_runs", "text")
+
+
+def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of vectors of the same label with a cosine of 0.98 or more."""
+    return linked_vectors(read_table(spark, tables_dir, "embeddings"))
