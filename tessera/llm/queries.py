@@ -10,6 +10,7 @@ from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.minhash_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import quality_of
+from tessera.llm.repeat_removal import remove_repeats
 from tessera.llm.source_mixing import mixing_plan, with_copies
 from tessera.llm.word_counts import word_count
 from tessera.sources.tables import read_table
@@ -56,3 +57,11 @@ def line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of vectors of the same label with a cosine of 0.98 or more."""
     return linked_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
