@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.chat_format import format_chats, loss_text, read_turns
 from tessera.llm.embedding_dedup import linked_vectors
+from tessera.llm.language_model import score_texts
+from tessera.llm.license_scan import scan_licenses
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.minhash_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
@@ -65,3 +67,16 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of four fifths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1
+    docs = read_table(spark, tables_dir, "documents")
+    scored = score_texts(docs, ~F.coalesce(held_out, F.lit(False)))
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document, with family, place and probability."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))

@@ -15,6 +15,7 @@ at a time for all intervals at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tessera.llm.text_arrays import TextSlice, range_hashes, text_slices
 from tessera.session import cut_lineage
 
 GRAM = 24
+SLICES = 4  # text slices that are sorted together, about 8 MB
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -65,11 +67,11 @@ def _middle(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _anchor_hashes(length: int, bits: int):
-    """(bucket, hashes): anchor hashes of a batch; twice where two of its documents have them."""
+    """(bucket, hashes): anchor hashes of a few slices; twice where two of their documents have them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for texts in (some for batch in batches for some in batched(text_slices(batch.column("text")), SLICES)):
             hashes, docs = [], []
-            for text in text_slices(batch.column("text")):
+            for text in texts:
                 position, found = anchors(text, length)
                 hashes.append(found)
                 docs.append(np.searchsorted(text.offsets, position, side="right") + text.first)
@@ -103,7 +105,7 @@ FIELDS = {"hash": np.uint64, "id": np.int64, "tag": np.int64, "position": np.int
 def _contexts(length: int, bits: int, wanted):
     """Per bucket, the anchors that may repeat with the bytes around them, as packed arrays.
 
-    Of equal surroundings in a batch only the first document's travel. The others are wholly repeated;
+    Of equal surroundings in a few slices only the first document's travel. The others are wholly repeated;
     they go along as finished spans.
     """
     reach = length - GRAM
@@ -111,10 +113,10 @@ def _contexts(length: int, bits: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_ = wanted.value
         size = int(np.log2(len(filter_) * 8 >> bits))
-        for batch in batches:
+        for batch, texts in ((batch, some) for batch in batches for some in batched(text_slices(batch.column("text")), SLICES)):
             rows: dict[str, list] = {name: [] for name in [*FIELDS, "bytes", "same"]}
             ids = batch.column("id").to_numpy()
-            for text in text_slices(batch.column("text")):
+            for text in texts:
                 position, hashes = anchors(text, length)
                 bit = ((hashes >> np.uint64(64 - bits)).astype(np.int64) << size) + (_middle(hashes, bits) >> np.uint32(32 - size))
                 maybe = (filter_[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
@@ -235,7 +237,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     ``key`` (an integer). Strings are judged on the input. Null texts are empty. Rows that share a key
     do not affect each other; rows without a key come after all others. The filter of repeated anchors
     has ``2 ** filter_bits`` bits at every input size: when it fills up, more anchors travel, and the
-    result stays the same. A group holds each distinct surrounding of one anchor once per input batch.
+    result stays the same. A group holds each distinct surrounding of one anchor once per 8 MB of input.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
