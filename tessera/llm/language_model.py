@@ -84,23 +84,30 @@ def _positions(hashes: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray
         yield (mix(hashes + np.uint64(PROBES * level + probe + 1)) % np.uint64(bits)).astype(np.int64)
 
 
-def _filter_part(bits_per_entry: float):
-    """For one bucket: its filter, its totals by level, and each text's share of the plain word score."""
+TERMS = {"row": np.int64, "n": np.int64, "n_known": np.int64, "log_counts": np.float64}
+
+
+def _filter_part(bits_per_entry: float, groups: int):
+    """For one bucket: its filter and its totals by level, and each text's share of the plain word score.
+
+    The shares come packed, one row per group of texts, to be summed by ``_summed_terms``.
+    """
     def run(key: tuple, table: pa.Table) -> pa.Table:
         is_pair = key[1].as_py()
         read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
         hashes, counts = read("hashes", np.uint64), read("counts", np.uint32)
         known, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        out = {"bucket": [key[0].as_py()], "pair": [is_pair]}
         if is_pair:
             total = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-            rows = {"row": np.zeros(0, np.int64)}
+            terms = None
         else:
             owner, word = np.concatenate(read("rows", np.int64)), np.repeat(at, np.concatenate(counts))
             total = np.bincount(word, owner & 1, len(known)).astype(np.int64)
             row, place = np.unique(owner >> 1, return_inverse=True)
-            rows = {"row": row, "n": np.bincount(place), "n_known": np.bincount(place, total[word] > 0),
-                    "log_counts": np.bincount(place, np.log10(total[word] + 0.5))}
+            order = np.argsort(row % groups, kind="stable")
+            terms = {"row": row, "n": np.bincount(place), "n_known": np.bincount(place, total[word] > 0),
+                     "log_counts": np.bincount(place, np.log10(total[word] + 0.5))}
+            terms = {name: terms[name][order].astype(kind) for name, kind in TERMS.items()}
         level = np.frexp(np.maximum(total, 1))[1] - 1
         bits = max(64, int(level.sum() * bits_per_entry) // 8 * 8 + 8)
         filled = np.zeros(bits, bool)
@@ -109,16 +116,25 @@ def _filter_part(bits_per_entry: float):
                 filled[position] = True
         types = np.bincount(level[total > 0], minlength=64)
         sums = np.bincount(level, total, minlength=64).astype(np.int64)
-        out |= {"filter": [np.packbits(filled, bitorder="little").tobytes()], "types": [types.tolist()], "sums": [sums.tolist()]}
-        out |= {name: [rows[name].astype(kind).tolist() if name in rows else []] for name, kind in
-                (("row", np.int64), ("n", np.int64), ("n_known", np.int64), ("log_counts", np.float64))}
-        return pa.table(out, schema=pa.schema([
+        out = [{"bucket": key[0].as_py(), "pair": is_pair, "filter": np.packbits(filled, bitorder="little").tobytes(),
+                "types": types.tolist(), "sums": sums.tolist()}]
+        if terms:
+            edges = np.searchsorted(terms["row"] % groups, np.arange(groups + 1))
+            out += [{"group": int(g), **{name: terms[name][edges[g]:edges[g + 1]].tobytes() for name in TERMS}}
+                    for g in np.flatnonzero(np.diff(edges))]
+        return pa.Table.from_pylist(out, schema=pa.schema([
             ("bucket", pa.int32()), ("pair", pa.bool_()), ("filter", pa.binary()), ("types", pa.list_(pa.int64())),
-            ("sums", pa.list_(pa.int64())), ("row", pa.list_(pa.int64())), ("n", pa.list_(pa.int64())),
-            ("n_known", pa.list_(pa.int64())), ("log_counts", pa.list_(pa.float64()))]))
+            ("sums", pa.list_(pa.int64())), ("group", pa.int32()), *[(name, pa.binary()) for name in TERMS]]))
     return run
 
 
+def _summed_terms(table: pa.Table) -> pa.Table:
+    """One row per text from the packed shares of all buckets."""
+    row, *terms = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in TERMS.items())
+    row, place = np.unique(row, return_inverse=True)
+    return pa.table([row, *[np.bincount(place, term).astype(term.dtype) for term in terms]], names=list(TERMS))
+
+
 class CountFilter:
     """Rounded counts of hashed entries, kept in one bit array cut into parts."""
 
@@ -188,8 +204,9 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     counted = rows.select("row", "train", "text").mapInArrow(
         _counts(buckets), "bucket int, pair boolean, hashes binary, counts binary, rows binary")
     parts = cut_lineage(counted.groupBy("bucket", "pair").applyInArrow(
-        _filter_part(bits_per_entry), "bucket int, pair boolean, filter binary, types array<long>, sums array<long>, "
-                                      "row array<long>, n array<long>, n_known array<long>, log_counts array<double>"), "counts")
+        _filter_part(bits_per_entry, buckets),
+        "bucket int, pair boolean, filter binary, types array<long>, sums array<long>, group int, "
+        "row binary, n binary, n_known binary, log_counts binary"), "counts")
     filters, totals = {}, {}
     for pair in (False, True):
         found = parts.where(F.col("pair") == pair).select("bucket", "filter", "types", "sums").collect()
@@ -202,8 +219,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     model = spark.sparkContext.broadcast((filters[False], filters[True], max(n_tokens, 1), float(rare)))
     scored = rows.select("row", "text").mapInArrow(_scores(model, pair_weight), "row long, score double")
     scored = scored.groupBy("row").agg(F.first("score").alias("score"), F.count("*").alias("same"))
-    terms = (parts.where("not pair").select(F.explode(F.arrays_zip("row", "n", "n_known", "log_counts")).alias("t"))
-             .groupBy("t.row").agg(F.sum("t.n").alias("n"), F.sum("t.n_known").alias("n_known"), F.sum("t.log_counts").alias("log_counts")))
+    terms = (parts.where("group is not null").select("group", *TERMS).groupBy("group")
+             .applyInArrow(_summed_terms, "row long, n long, n_known long, log_counts double"))
     each = F.log10(F.lit(n_tokens + 0.5 * (n_types + 1)))
     out = rows.select("key", "train", "row").join(scored, "row").join(terms, "row")
     n = (F.col("n") / F.col("same")).cast("long")

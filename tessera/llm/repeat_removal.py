@@ -26,7 +26,7 @@ from tessera.llm.text_arrays import TextSlice, range_hashes, text_slices
 from tessera.session import cut_lineage
 
 GRAM = 24
-SLICES = 4  # text slices that are sorted together, about 8 MB
+SLICE_BYTES, SLICES = 1 << 20, 4  # text is read in slices, and a few of them are sorted together
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -69,7 +69,7 @@ def _middle(hashes: np.ndarray, bits: int) -> np.ndarray:
 def _anchor_hashes(length: int, bits: int):
     """(bucket, hashes): anchor hashes of a few slices; twice where two of their documents have them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (some for batch in batches for some in batched(text_slices(batch.column("text")), SLICES)):
+        for texts in (some for batch in batches for some in batched(text_slices(batch.column("text"), SLICE_BYTES), SLICES)):
             hashes, docs = [], []
             for text in texts:
                 position, found = anchors(text, length)
@@ -99,7 +99,7 @@ def _repeated_bits(filter_bits: int):
     return run
 
 
-FIELDS = {"hash": np.uint64, "id": np.int64, "tag": np.int64, "position": np.int64, "before": np.uint8, "after": np.uint8}
+FIELDS = {"hash": np.uint64, "id": np.int64, "tag": np.int64, "position": np.uint32, "before": np.uint8, "after": np.uint8}
 
 
 def _contexts(length: int, bits: int, wanted):
@@ -113,7 +113,7 @@ def _contexts(length: int, bits: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_ = wanted.value
         size = int(np.log2(len(filter_) * 8 >> bits))
-        for batch, texts in ((batch, some) for batch in batches for some in batched(text_slices(batch.column("text")), SLICES)):
+        for batch, texts in ((batch, some) for batch in batches for some in batched(text_slices(batch.column("text"), SLICE_BYTES), SLICES)):
             rows: dict[str, list] = {name: [] for name in [*FIELDS, "bytes", "same"]}
             ids = batch.column("id").to_numpy()
             for text in texts:
@@ -145,8 +145,9 @@ def _contexts(length: int, bits: int, wanted):
             for bucket, part in _by_bucket(all_["hash"], bits):
                 move, done = ~later[part], later[part]
                 out["bucket"].append(bucket)
-                for name, kind in (*FIELDS.items(), ("bytes", np.uint8)):
+                for name, kind in FIELDS.items():
                     out[name].append(all_[name][part][move].astype(kind).tobytes())
+                out["bytes"].append(pa.compress(all_["bytes"][part][move].tobytes(), codec="zstd", asbytes=True))
                 start = all_["position"][part][done] - all_["before"][part][done]
                 span = start << 8 | (all_["before"][part][done].astype(np.int64) + all_["after"][part][done])
                 out["done"].append(np.stack([all_["id"][part][done], all_["tag"][part][done], span]).tobytes())
@@ -176,7 +177,10 @@ def _repeats(length: int):
     def run(table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
         hashes, ids, tags, position, before, after = (join(n, k) for n, k in FIELDS.items())
-        around = join("bytes", np.uint8).reshape(-1, reach + length)
+        position = position.astype(np.int64)
+        around = b"".join(pa.decompress(data, len(rows) * (reach + length), codec="zstd", asbytes=True)
+                          for data, rows in zip(table.column("bytes").to_pylist(), table.column("before").to_pylist()))
+        around = np.frombuffer(around, np.uint8).reshape(-1, reach + length)
         suffixes, suffix_common = _sorted_prefixes(hashes, around[:, reach:])
         prefixes, prefix_common = _sorted_prefixes(hashes, around[:, :reach][:, ::-1])
         marked = np.zeros((len(ids), reach + 3), bool)
@@ -237,7 +241,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     ``key`` (an integer). Strings are judged on the input. Null texts are empty. Rows that share a key
     do not affect each other; rows without a key come after all others. The filter of repeated anchors
     has ``2 ** filter_bits`` bits at every input size: when it fills up, more anchors travel, and the
-    result stays the same. A group holds each distinct surrounding of one anchor once per 8 MB of input.
+    result stays the same. A group holds each distinct surrounding of one anchor once per 4 MB of input.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
