@@ -50,7 +50,7 @@ def _call(generator, batch_size: int, retries: int):
                             raise ValueError("generator returned a different number of answers")
                         break
                     except Exception as exc:
-                        err = f"{type(exc).__name__}: {exc}"[:500]
+                        err = f"{type(exc).__name__}: {exc}"
                         time.sleep(min(2 ** attempt * 0.1, 2.0))
                 if result is None:
                     # answer one by one so a single bad prompt does not fail its neighbours
@@ -60,7 +60,7 @@ def _call(generator, batch_size: int, retries: int):
                             errors.append(None)
                         except Exception as exc:
                             answers.append(None)
-                            errors.append(f"{type(exc).__name__}: {exc}"[:500] or err)
+                            errors.append(f"{type(exc).__name__}: {exc}" or err)
                 else:
                     answers.extend(result)
                     errors.extend([None] * len(chunk))

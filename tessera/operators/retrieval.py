@@ -83,6 +83,12 @@ def read_index(index: DataFrame, model: str = EXPECTED_MODEL, dim: int = EXPECTE
     return good, bad
 
 
+def reembedded(index: DataFrame, embedder) -> DataFrame:
+    """``index`` with vectors of ``embedder`` in place of its own; texts without any word are left out."""
+    fresh = embedder.embed(index.drop("embedding", "embed_model"), "text", "embedding")
+    return fresh.filter(F.exists("embedding", lambda x: x != 0)).withColumn("embed_model", F.lit(embedder.name))
+
+
 def searchable_index(index: DataFrame, model: str = EXPECTED_MODEL, dim: int = EXPECTED_DIM) -> DataFrame:
     """Deduplicated, searchable index rows."""
     return read_index(dedupe_index(index), model, dim)[0]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import context as ctx
 from tessera.operators import retrieval as rt
+from tessera.session import work_path
+from tessera.sources import store
 from tessera.sources.tables import read_table
 
 # White space as stripped by the jobs, as an RE2 character class for the SQL statements below.
@@ -44,11 +46,10 @@ def dedupe_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.read_index(_index(spark, tables_dir))[0]
-
-
-def read_index_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.read_index(_index(spark, tables_dir))[1]
+    """The searchable rows; the others are committed with a reason to the table ``quarantine/index_chunks``."""
+    good, rejected = rt.read_index(_index(spark, tables_dir))
+    store.commit(rejected, work_path(spark, "quarantine", "index_chunks"))
+    return good
 
 
 def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,8 +136,7 @@ def test_question_stream_survives_restart(spark):
 def test_chat_stream_equals_replay_without_late_turns(spark):
     from tessera.functions.embedders import DEFAULT_EMBEDDER
     from tessera.operators import chat as ch
-    from tessera.plans.chat import COMPACT_CHAT_TEMPLATE
-    from tessera.plans.documents import _searchable
+    from tessera.plans.chat import COMPACT_CHAT_TEMPLATE, chat_index
     from tessera.streaming import chat as sc
 
     folder = tables_dir("sf0.001")
@@ -150,7 +149,7 @@ def test_chat_stream_equals_replay_without_late_turns(spark):
         us.filter((F.col("_t") >= lo + i * width) & (F.col("_t") < lo + (i + 1) * width)).drop("_t") \
             .coalesce(1).write.mode("append").parquet(landing)
     work = fresh_work_path(spark, "chat-stream")
-    index = _searchable(spark, folder)
+    index = chat_index(spark, folder)
     stream = spark.readStream.schema(turns.schema).option("maxFilesPerTrigger", 1).parquet(landing)
     q = sc.start_chat_streams(spark, stream, index, DEFAULT_EMBEDDER, work, COMPACT_CHAT_TEMPLATE)
     sc.finish_chat_streams(spark, q, work)

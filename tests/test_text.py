@@ -74,3 +74,21 @@ def test_overlap_larger_than_size_is_an_error():
 @given(st.text(alphabet=st.sampled_from(list("ab c\n\né")), min_size=0, max_size=3000))
 def test_laws_on_random_text(text):
     _check_laws(text, split_text_value(text))
+
+
+def test_default_embedder_reads_all_scripts(spark):
+    from tessera.functions.embedders import DEFAULT_EMBEDDER
+
+    texts = ["Interm\u00e9diaire", "Interme\u0301diaire", "interm diaire", "Привет мир", "中文"]
+    rows = DEFAULT_EMBEDDER.embed(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
+    vectors = [list(r["embedding"]) for r in rows]
+    assert vectors[0] == vectors[1] != vectors[2]
+    assert all(any(v) for v in vectors)
+
+
+def test_quoted_passage_is_not_cut():
+    from tessera.functions.generators import ExtractiveGenerator
+
+    passage = "word " * 120 + "end"
+    answer = ExtractiveGenerator().generate([f"--- Document 1 (score: 0.1) ---\n[a.pdf]\n{passage}\n\nQuestion: what?"])[0]
+    assert passage in answer
