@@ -26,7 +26,7 @@ from tessera.llm.text_arrays import TextSlice, range_hashes, text_slices
 from tessera.session import cut_lineage
 
 GRAM = 24
-SLICE_BYTES, SLICES = 1 << 20, 4  # text is read in slices, and a few of them are sorted together
+SLICE_BYTES, SLICES = 1 << 19, 8  # text is read in slices, and a few of them are sorted together
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -153,6 +153,8 @@ def _contexts(length: int, bits: int, wanted):
                 out["done"].append(np.stack([all_["id"][part][done], all_["tag"][part][done], span]).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(out["bucket"], pa.int32()),
                                               *[pa.array(out[n], pa.binary()) for n in list(out)[1:]]], list(out))
+            rows = all_ = out = None
+            pa.default_memory_pool().release_unused()
     return run
 
 
@@ -234,7 +236,7 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
-                   filter_bits: int = 28) -> DataFrame:
+                   filter_bits: int = 27) -> DataFrame:
     """``docs`` with ``removed``, the byte ranges cut, and ``kept``, the remaining bytes.
 
     A byte goes when a string of ``length`` bytes around it also starts in a document with a smaller

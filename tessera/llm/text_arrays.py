@@ -30,7 +30,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
     """base**i modulo 2**64 for i below ``size``, kept for later calls."""
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
+        table = np.full(1 << (size - 1).bit_length() if size > 1 else 2, base, dtype=np.uint64)
         table[0] = 1
         table = _powers[base] = np.multiply.accumulate(table)
     return table
