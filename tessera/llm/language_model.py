@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tessera.llm.batches import bound_batches
 from tessera.llm.text_arrays import TextSlice, mix, range_hashes, text_slices, words
 from tessera.session import cut_lineage
 
@@ -198,6 +199,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     Both are log10 probabilities of the whole text with its end. A null or empty text is only an end.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     rows = rows.withColumn("row", F.shiftrightunsigned(F.xxhash64("key", "text"), 2))

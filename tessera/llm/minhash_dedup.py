@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tessera.llm.batches import bound_batches
 from tessera.llm.bitmaps import collect_bitmap, filter_batch
 from tessera.llm.components import connected_components
 from tessera.llm.text_arrays import mix, range_hashes, text_slices, window_hashes, words
@@ -115,6 +116,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     without a key takes part but gives no component its name.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     kind = docs.select(docs[key]).schema[0].dataType.simpleString()
     source = docs.select(docs[key].alias("id"), docs[text].alias("text"))
     signed = cut_lineage(source.mapInArrow(_signatures(shingle), f"id {kind}, n_shingles long, tag long, tag2 long, "

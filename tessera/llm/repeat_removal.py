@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from tessera.llm.batches import bound_batches
 from tessera.llm.line_dedup import text_tag
 from tessera.llm.text_arrays import TextSlice, range_hashes, text_slices
 from tessera.session import cut_lineage
@@ -246,6 +247,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     result stays the same. A group holds each distinct surrounding of one anchor once per 4 MB of input.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = max(4, min((parts - 1).bit_length() + 1, filter_bits - 15))
     rows = docs.select(F.coalesce(docs[key].cast("long"), F.lit((1 << 63) - 1)).alias("id"), docs[text].alias("text"))
