@@ -6,8 +6,9 @@ are candidates; a pair with a similarity of 0.8 is missed with a chance of about
 
 Links are confirmed on the full shingle sets. Documents with equal sets stand for each other. In each
 bucket all are first compared with one of them; what is then in one component needs no further
-comparison, so only pairs across components are still looked at, all of them. A group of many copies
-thus costs a few comparisons per copy, not one per pair.
+comparison. Documents of buckets that still hold several components are compared across components
+where they share one of their rare shingles, which all similar ones do. A group of many copies thus
+costs a few comparisons per copy, and so does one of many texts that are related but not similar.
 """
 
 from __future__ import annotations
@@ -106,6 +107,29 @@ def _node(id_: str | Column = "id", tag: str | Column = "tag") -> Column:
     return F.struct(F.col(id_).alias("id") if isinstance(id_, str) else id_, F.col(tag).alias("tag"))
 
 
+def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (node, root, shingles) with different roots that can be similar enough.
+
+    Of n shingles, similar sets share ``percent`` in a hundred, so both have a shingle in common among
+    the rarest of each, as many as may be missing and one more. Where the first such shingle stands
+    also bounds how many can follow. No similar pair is left out.
+    """
+    terms = sets.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = terms.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    ranked = (terms.join(shared, "shingle").groupBy("node", "root", "n")
+              .agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+              .withColumn("alone", F.col("n") - F.size("shared"))
+              .withColumn("reach", F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("alone")).where("reach > 0"))
+    rare = cut_lineage(ranked.select("node", "root", "n", "alone", F.posexplode(F.slice("shared", 1, F.col("reach").cast("int"))))
+                       .select("node", "root", "n", F.col("col.shingle").alias("shingle"),
+                               (F.col("n") - F.col("alone") - F.col("pos")).alias("ahead")), "rare")
+    a, b = rare.alias("a"), rare.alias("b")
+    enough = F.least("a.ahead", "b.ahead") * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
+                   & (F.col("a.root") != F.col("b.root")) & enough)
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, percent: int = 80,
                     filter_bits: int = 1 << 25) -> DataFrame:
     """(key, n_shingles, component_id, kept) for every row of ``docs``.
@@ -149,13 +173,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     found = cut_lineage(connected_components(links, "a", "b"), "components")
     labelled = cut_lineage(in_buckets.join(found, "node", "left")
                            .select("band", "node", "n_shingles", F.coalesce("root", "node").alias("root")), "labelled")
-    open_buckets = labelled.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("other")).where("main != other")
-    still = labelled.join(open_buckets.select("band", "main"), "band")
-    a, b = still.where("root != main").alias("a"), still.alias("b")
-    across = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root"))
-                     & ((F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
-                     & similar_size(F.col("a.n_shingles"), F.col("b.n_shingles")))
-              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    split = labelled.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("other")).where("main != other")
+    unsettled = labelled.join(split.select("band"), "band", "left_semi").select("node", "root").distinct()
+    across = rare_shingle_pairs(full.join(unsettled, "node"), percent)
     links = cut_lineage(links.union(confirmed(across)), "links")
     found = connected_components(links, "a", "b")
 
