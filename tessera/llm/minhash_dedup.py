@@ -7,7 +7,8 @@ are candidates; a pair with a similarity of 0.8 is missed with a chance of about
 Links are confirmed on the full shingle sets. Documents with equal sets stand for each other. In each
 bucket all are first compared with one of them; what is then in one component needs no further
 comparison. Documents of buckets that still hold several components are compared across components
-where they share one of their rare shingles, which all similar ones do. A group of many copies thus
+where they share one of their rare shingles, which all similar ones do: first with one document per
+shingle, then, where components still differ, with all. A group of many copies thus
 costs a few comparisons per copy, and so does one of many texts that are related but not similar.
 """
 
@@ -107,27 +108,41 @@ def _node(id_: str | Column = "id", tag: str | Column = "tag") -> Column:
     return F.struct(F.col(id_).alias("id") if isinstance(id_, str) else id_, F.col(tag).alias("tag"))
 
 
-def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``sets`` (node, root, shingles) with different roots that can be similar enough.
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of which any two similar ``sets`` (node, shingles) have one in common.
 
     Of n shingles, similar sets share ``percent`` in a hundred, so both have a shingle in common among
     the rarest of each, as many as may be missing and one more. Where the first such shingle stands
     also bounds how many can follow. No similar pair is left out.
     """
-    terms = sets.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    terms = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = terms.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-    ranked = (terms.join(shared, "shingle").groupBy("node", "root", "n")
+    ranked = (terms.join(shared, "shingle").groupBy("node", "n")
               .agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
               .withColumn("alone", F.col("n") - F.size("shared"))
               .withColumn("reach", F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("alone")).where("reach > 0"))
-    rare = cut_lineage(ranked.select("node", "root", "n", "alone", F.posexplode(F.slice("shared", 1, F.col("reach").cast("int"))))
-                       .select("node", "root", "n", F.col("col.shingle").alias("shingle"),
-                               (F.col("n") - F.col("alone") - F.col("pos")).alias("ahead")), "rare")
-    a, b = rare.alias("a"), rare.alias("b")
+    place = lambda x, i: F.struct(
+        x["shingle"].alias("shingle"), (F.col("n") - F.col("alone") - i).alias("ahead"),
+        F.slice("shared", F.greatest(i - 7, F.lit(1)), F.least(i, F.lit(8)))["shingle"].alias("before"))
+    return ranked.select("node", "n", F.inline(F.transform(F.slice("shared", 1, F.col("reach").cast("int")), place)))
+
+
+def rare_shingle_pairs(rare: DataFrame, roots: DataFrame, percent: int, one_each: bool = False) -> DataFrame:
+    """Pairs (a, b) that share a rare shingle, can be similar enough and have different ``roots`` (node, root).
+
+    With ``one_each``, all that have a shingle are compared with a single one of them, another for each shingle.
+    """
+    a = rare.join(roots, "node")
+    b = a
+    if one_each:
+        row = F.struct(F.xxhash64("shingle", "node").alias("order"), "node", "root", "n", "ahead", "before")
+        b = a.groupBy("shingle").agg(F.min(row).alias("r")).select("shingle", "r.node", "r.root", "r.n", "r.ahead", "r.before")
+    a, b = a.alias("a"), b.alias("b")
     enough = F.least("a.ahead", "b.ahead") * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
-                   & (F.col("a.root") != F.col("b.root")) & enough)
-            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    # a pair that shares one of the eight shingles before this one is found there
+    once = F.lit(True) if one_each else (F.col("a.node") < F.col("b.node")) & ~F.arrays_overlap("a.before", "b.before")
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & once & enough)
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, percent: int = 80,
@@ -170,13 +185,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
     links = cut_lineage(confirmed(first), "links")
-    found = cut_lineage(connected_components(links, "a", "b"), "components")
-    labelled = cut_lineage(in_buckets.join(found, "node", "left")
-                           .select("band", "node", "n_shingles", F.coalesce("root", "node").alias("root")), "labelled")
+
+    def roots_of(nodes: DataFrame) -> DataFrame:
+        found = connected_components(links, "a", "b")
+        return cut_lineage(nodes.join(found, "node", "left").withColumn("root", F.coalesce("root", "node")), "roots")
+
+    labelled = roots_of(in_buckets.select("band", "node"))
     split = labelled.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("other")).where("main != other")
-    unsettled = labelled.join(split.select("band"), "band", "left_semi").select("node", "root").distinct()
-    across = rare_shingle_pairs(full.join(unsettled, "node"), percent)
-    links = cut_lineage(links.union(confirmed(across)), "links")
+    unsettled = cut_lineage(labelled.join(split.select("band"), "band", "left_semi").select("node", "root").distinct(), "unsettled")
+    rare = cut_lineage(rare_shingles(full.join(unsettled.select("node"), "node"), percent), "rare")
+    links = cut_lineage(links.union(confirmed(rare_shingle_pairs(rare, unsettled, percent, one_each=True))), "links")
+    unsettled = roots_of(unsettled.select("node"))
+    links = cut_lineage(links.union(confirmed(rare_shingle_pairs(rare, unsettled, percent))), "links")
     found = connected_components(links, "a", "b")
 
     named = (sets.join(found, _node() == found["node"], "left")

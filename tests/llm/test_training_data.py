@@ -15,7 +15,7 @@ from tessera.llm.embedding_dedup import linked_vectors
 from tessera.llm.language_model import score_texts
 from tessera.llm.license_scan import scan_licenses
 from tessera.llm.line_dedup import drop_repeated_lines
-from tessera.llm.minhash_dedup import near_duplicates, rare_shingle_pairs
+from tessera.llm.minhash_dedup import near_duplicates, rare_shingle_pairs, rare_shingles
 from tessera.llm.packing import best_fit, pack_documents
 from tessera.llm.quality_rules import keep_good, quality_of
 from tessera.llm.repeat_removal import remove_repeats
@@ -105,7 +105,7 @@ def test_rare_shingles_keep_similar_sets(spark):
             for share in (0.0, 0.05, 0.1, 0.3) for _ in range(40)]
     frame = spark.createDataFrame([((i, 0), i % 7, s) for i, s in enumerate(sets)],
                                   "node struct<id: long, tag: long>, root long, shingles array<long>")
-    got = {(r["a"]["id"], r["b"]["id"]) for r in rare_shingle_pairs(frame, 80).collect()}
+    got = {(r["a"]["id"], r["b"]["id"]) for r in rare_shingle_pairs(rare_shingles(frame, 80), frame.select("node", "root"), 80).collect()}
     pairs = [(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if a % 7 != b % 7]
     share = lambda a, b: 100 * len({*sets[a]} & {*sets[b]}) / len({*sets[a]} | {*sets[b]})
     assert {(a, b) for a, b in pairs if share(a, b) >= 80} <= got <= set(pairs)
