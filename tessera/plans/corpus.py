@@ -41,6 +41,12 @@ def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return built.select(*ix.INDEX_COLUMNS)
 
 
+def reembed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored index moved to the default embedder, committed under the work folder."""
+    chunks = rt.dedupe_index(read_table(spark, tables_dir, "index_chunks"))
+    return ix.reembed_index(chunks, work_path(spark, "indexes", "reembedded"))
+
+
 def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A vector per deduplicated index chunk from the configured embedder (default: hashed words)."""
     chunks = rt.dedupe_index(read_table(spark, tables_dir, "index_chunks")).select("chunk_id", "text")
@@ -63,7 +69,7 @@ latest AS (
          max(modification_time) AS modification_time,
          arg_max(length, (modification_time, file_id)) AS length,
          arg_max(content, (modification_time, file_id)) AS content
-  FROM corpus_files WHERE regexp_matches(path, '^corpus/[^/]+/[^/]+\.pdf$') GROUP BY path)
+  FROM corpus_files WHERE starts_with(path, 'corpus/') AND ends_with(path, '.pdf') GROUP BY path)
 """
 
 SCANNED_FILES_SQL = "WITH " + _LATEST_SQL + """

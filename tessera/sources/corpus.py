@@ -8,8 +8,6 @@ as JVM expressions, and only the chunk splitter is a (vectorised) Python UDF.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,30 +31,36 @@ def read_landed_files(spark: SparkSession, folder: str, glob: str = "*") -> Data
 
 
 def _selected(files: DataFrame, folder: str) -> DataFrame:
-    """Files one folder level below ``folder`` whose name ends in '.pdf' (case-sensitive)."""
+    """Files at any depth below ``folder`` whose path ends in '.pdf' (case-sensitive)."""
     prefix = folder if folder.endswith("/") else folder + "/"
-    pattern = "^" + re.escape(prefix) + r"[^/]+/[^/]+\.pdf$"
-    return files.filter(F.col("path").rlike(pattern))
+    return files.filter(F.col("path").startswith(prefix) & F.col("path").endswith(".pdf"))
 
 
-def latest_files(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
-    """The latest version of every selected path (latest modification time, then larger file_id).
+def _latest(listing: DataFrame) -> DataFrame:
+    """The latest row of every path: latest modification time, then larger file_id.
 
     A ``max_by`` aggregate, so a path uploaded many times is reduced map-side.
     """
-    sel = _selected(files, folder)
-    cols = [c for c in sel.columns]
-    row = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(F.col("modification_time"), F.col("file_id"))
-    return sel.groupBy("path").agg(F.max_by(row, order).alias("r")).select(*[F.col("r")[c].alias(c) for c in cols])
+    order = F.struct("modification_time", "file_id")
+    return listing.groupBy("path").agg(F.max_by(F.struct(*listing.columns), order).alias("r")).select("r.*")
+
+
+def latest_files(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
+    """The latest version of every selected path, with all its columns.
+
+    The versions are compared without their content; the files themselves are then read where they
+    lie and only filtered by the list of winners.
+    """
+    selected = _selected(files, folder)
+    version = ["path", "modification_time", "file_id"]
+    return selected.join(_latest(selected.select(version)), version, "left_semi").select(files.columns)
 
 
 def scan_files(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
     """One row per selected path: its latest file, size and whether it is empty."""
-    latest = latest_files(files, folder)
-    length = F.when(F.col("content").isNull(), F.lit(None).cast("long")).otherwise(F.col("length").cast("long"))
-    return latest.select("path", "file_id", "modification_time", length.alias("length"),
-                         (F.coalesce(length, F.lit(0)) == 0).alias("is_empty"))
+    length = F.when(F.col("content").isNotNull(), F.col("length").cast("long"))
+    listing = _selected(files, folder).select("path", "file_id", "modification_time", length.alias("length"))
+    return _latest(listing).withColumn("is_empty", F.coalesce("length", F.lit(0)) == 0)
 
 
 def _file_error():
@@ -66,21 +70,22 @@ def _file_error():
             .when(~F.is_valid_utf8(as_text), F.lit("undecodable")))
 
 
-def extract_pages(latest: DataFrame) -> DataFrame:
-    """Page rows of every file: ``doc_id, source, page, text, error``.
+def extract_pages(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Page rows of every file: ``doc_id, source, page, text, error`` and the file columns in ``keep``.
 
     Good files give one row per form-feed separated page, numbered from 0 (empty pages kept).
     A file with no content or content that is not valid UTF-8 gives one row with a null page
     and text and an ``error`` of 'empty' or 'undecodable'.
     """
     tagged = latest.select(F.col("file_id").alias("doc_id"), F.col("path").alias("source"),
-                           "content", _file_error().alias("error"))
+                           "content", _file_error().alias("error"), *keep)
     good = (tagged.filter(F.col("error").isNull())
-            .select("doc_id", "source", F.posexplode(F.split(F.col("content").cast("string"), "\\f", -1)).alias("page", "text"))
+            .select("doc_id", "source", *keep,
+                    F.posexplode(F.split(F.col("content").cast("string"), "\\f", -1)).alias("page", "text"))
             .select("doc_id", "source", F.col("page").cast("int").alias("page"), "text",
-                    F.lit(None).cast("string").alias("error")))
+                    F.lit(None).cast("string").alias("error"), *keep))
     bad = tagged.filter(F.col("error").isNotNull()).select(
-        "doc_id", "source", F.lit(None).cast("int").alias("page"), F.lit(None).cast("string").alias("text"), "error")
+        "doc_id", "source", F.lit(None).cast("int").alias("page"), F.lit(None).cast("string").alias("text"), "error", *keep)
     return good.unionByName(bad)
 
 

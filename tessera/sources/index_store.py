@@ -2,8 +2,9 @@
 
 An index lives in a committed table (see :mod:`tessera.sources.store`) with one row per chunk:
 ``chunk_id, source, page, chunk_no, text, n_chars, embedding, embed_model, file_modified``.
-The embedder's name and dimension are committed beside it in ``<root>/_meta``, and files
-that could not be read in ``<root>/_file_report``.
+The embedder's name and dimension are committed beside it in ``<root>/_meta``, files that could not
+be read in ``<root>/_file_report``, and every path looked at, with the modification time of the version
+taken, in ``<root>/_processed``.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.embedders import DEFAULT_EMBEDDER
+from tessera.functions.vectors import has_dimension, is_zero_vector
+from tessera.session import cut_lineage
 from tessera.sources import store
 from tessera.sources.corpus import (CHUNK_OVERLAP, CHUNK_SIZE, DEFAULT_FOLDER, chunk_ids, extract_pages,
-                                    latest_files, split_pages)
+                                    latest_files, scan_files, split_pages)
 
 INDEX_COLUMNS = ("chunk_id", "source", "page", "chunk_no", "text", "n_chars", "embedding", "embed_model")
 
@@ -22,14 +25,18 @@ INDEX_COLUMNS = ("chunk_id", "source", "page", "chunk_no", "text", "n_chars", "e
 def index_rows(latest: DataFrame, embedder=DEFAULT_EMBEDDER, size: int = CHUNK_SIZE,
                overlap: int = CHUNK_OVERLAP) -> tuple[DataFrame, DataFrame]:
     """(chunk rows with vectors, report of unreadable files) for a table of latest files."""
-    pages = extract_pages(latest.select("file_id", "path", "content", "modification_time"))
-    modified = latest.select(F.col("path").alias("source"), F.col("modification_time").alias("file_modified"))
-    chunks = chunk_ids(split_pages(pages, size, overlap)).join(modified, "source")
+    pages = extract_pages(latest.withColumn("file_modified", F.col("modification_time")), keep=("file_modified",))
+    chunks = chunk_ids(split_pages(pages, size, overlap))
     rows = embedder.embed(chunks, "text", "embedding").withColumn("embed_model", F.lit(embedder.name))
     report = pages.filter(F.col("error").isNotNull()).select("doc_id", "source", "error")
     return rows.select(*INDEX_COLUMNS, "file_modified"), report
 
 
+def _processed_rows(paths: DataFrame, removed: bool = False) -> DataFrame:
+    return paths.select("path", "modification_time", F.current_timestamp().alias("processed_at"),
+                        F.lit(removed).alias("removed"))
+
+
 def _record_meta(spark, root: str, embedder) -> None:
     meta = spark.createDataFrame([(embedder.name, int(embedder.dim))], "embed_model string, dim int")
     store.commit(meta, f"{root}/_meta")
@@ -42,11 +49,13 @@ def build_index(files: DataFrame, root: str, embedder=DEFAULT_EMBEDDER, folder:
     One lazy plan with no shuffle beyond picking each path's latest version. Rerunning on the
     same input commits the same rows.
     """
-    spark = files.sparkSession
-    rows, report = index_rows(latest_files(files, folder), embedder, size, overlap)
-    _record_meta(spark, root, embedder)
+    latest = latest_files(files, folder)
+    rows, report = index_rows(latest, embedder, size, overlap)
+    _record_meta(files.sparkSession, root, embedder)
     store.commit(report, f"{root}/_file_report")
-    return store.commit(rows, root)
+    built = store.commit(rows, root)
+    store.commit(_processed_rows(latest), f"{root}/_processed")
+    return built
 
 
 def read_index_meta(spark, root: str) -> tuple[str, int] | None:
@@ -84,36 +93,51 @@ def write_index(batch: DataFrame, root: str, mode: str = "append") -> DataFrame:
 
 
 def refresh_index(files: DataFrame, root: str, embedder=DEFAULT_EMBEDDER, folder: str = DEFAULT_FOLDER,
-                  size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    """Re-chunk only new or changed files and commit the refreshed index.
-
-    A path is new when the index has no chunk of it, changed when its latest modification time
-    is later than the one its chunks were built from. Chunks of changed paths are replaced,
-    chunks of other paths kept as stored, and paths no longer landed keep their chunks. The
-    whole refresh is one atomic commit, so a stop at any point leaves the previous index and
-    a rerun gives the same final rows. The processed paths and times are committed to
-    ``<root>/_processed``.
+                  size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, remove_missing: bool = False) -> DataFrame:
+    """Bring the index made by :func:`build_index` up to date with ``files``, the folder as it is now.
+
+    Only new and changed files are read again: those whose path was never processed, or whose latest
+    modification time is later than the one recorded for it. Their chunks replace the stored ones. Paths
+    that are no longer landed keep their chunks, or lose them with ``remove_missing``. The index changes
+    in one atomic commit, and the paths are recorded after it, so a run stopped at any point can be
+    repeated and ends with the same rows. When nothing has changed, nothing is written.
     """
     spark = files.sparkSession
-    latest = latest_files(files, folder)
-    if store.is_committed(spark, root):
-        current = store.read(spark, root)
-        recorded = current.groupBy("source").agg(F.max("file_modified").alias("_recorded"))
-        todo = (latest.join(recorded, latest["path"] == recorded["source"], "left")
-                .filter(F.col("_recorded").isNull() | (F.col("modification_time") > F.col("_recorded")))
-                .drop("source", "_recorded"))
-        rows, report = index_rows(todo, embedder, size, overlap)
-        touched = todo.select(F.col("path").alias("source"))
-        kept = current.join(touched, "source", "left_anti")
-        result = kept.select(*INDEX_COLUMNS, "file_modified").unionByName(rows)
-    else:
-        todo = latest
-        rows, report = index_rows(todo, embedder, size, overlap)
-        result = rows
+    current = store.read(spark, root)
+    recorded = (store.read(spark, f"{root}/_processed").groupBy("path")
+                .agg(F.max_by(F.struct("modification_time", "removed"), "processed_at").alias("last"))
+                .where("not last.removed").select("path", F.col("last.modification_time").alias("recorded")))
+    listing = scan_files(files, folder).select("path", "file_id", "modification_time")
+    changed = cut_lineage(listing.join(recorded, "path", "left")
+                          .where("recorded is null or modification_time > recorded").drop("recorded"), "changed-files")
+    gone = recorded.join(listing, "path", "left_anti").select("path", F.col("recorded").alias("modification_time"))
+    gone = cut_lineage(gone if remove_missing else gone.limit(0), "removed-files")
+    if changed.isEmpty() and gone.isEmpty():
+        return current
+
+    rows, report = index_rows(files.join(changed, changed.columns, "left_semi"), embedder, size, overlap)
+    touched = changed.select("path").union(gone.select("path"))
+    kept = current.join(touched, current["source"] == touched["path"], "left_anti")
     _record_meta(spark, root, embedder)
-    store.append(report, f"{root}/_file_report")
-    committed = store.commit(result, root)
-    processed = todo.select("path", "modification_time", F.current_timestamp().alias("processed_at"))
-    store.append(processed, f"{root}/_processed")
+    committed = store.commit(kept.unionByName(rows), root)
+    known = store.read(spark, f"{root}/_file_report").select("doc_id")
+    store.append(report.join(known, "doc_id", "left_anti"), f"{root}/_file_report")
+    store.append(_processed_rows(changed).union(_processed_rows(gone, removed=True)), f"{root}/_processed")
     return committed
 
+
+def reembed_index(index: DataFrame, root: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
+    """Move an index to the model of ``embedder`` and commit it at ``root`` as a whole.
+
+    ``index`` has one row per chunk. Rows that already carry a usable vector of that model stay as they
+    are, so a repeated run computes nothing again; all others get a vector for their text and the time of
+    the run as ``indexed_at``. A null text counts as empty.
+    """
+    vector = F.col("embedding")
+    usable = (F.col("embed_model").eqNullSafe(embedder.name) & has_dimension(vector, embedder.dim)
+              & ~is_zero_vector(vector))
+    tagged = index.withColumn("_usable", F.coalesce(usable, F.lit(False)))
+    fresh = (embedder.embed(tagged.where("not _usable"), "text", "embedding")
+             .withColumn("embed_model", F.lit(embedder.name)).withColumn("indexed_at", F.current_timestamp()))
+    _record_meta(index.sparkSession, root, embedder)
+    return store.commit(tagged.where("_usable").unionByName(fresh).select(index.columns), root)
