@@ -249,7 +249,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     spark = docs.sparkSession
     bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(4, min((parts - 1).bit_length() + 1, filter_bits - 15))
+    bits = max(4, min((parts - 1).bit_length() + 3, filter_bits - 15))  # eight groups a partition or more: a group is sorted in memory
     rows = docs.select(F.coalesce(docs[key].cast("long"), F.lit((1 << 63) - 1)).alias("id"), docs[text].alias("text"))
     hashes = rows.mapInArrow(_anchor_hashes(length, bits), "bucket int, hashes binary")
     filter_ = np.zeros((1 << bits, 1 << filter_bits - bits - 3), np.uint8)
