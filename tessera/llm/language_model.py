@@ -1,12 +1,11 @@
 """Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
 
-Counts are rounded to powers of two. A word or word pair with a count of 2**k is entered k times, each
-time with another salt, so its level is found by probing until one probe fails. Single occurrences
-are not entered: they cannot be told from unseen ones, as with the usual count cutoff. What is left per
-entry is a few bits, whatever its length.
+Counts are rounded to powers of two. A word or word pair with a count of 2**k is entered k + 1 times,
+each time with another salt, so its level is found by probing until one probe fails. Single occurrences
+have level 1, which tells them from unseen ones. What is left per entry is a few bits, whatever its length.
 
 The filter is built in parts on the cluster and sent to every worker. It grows with the number of
-entries that occur twice, at ``bits_per_entry`` each. Exact word counts never leave the shuffle: the
+distinct entries, at ``bits_per_entry`` for each of their levels. Exact word counts never leave the shuffle: the
 plain word score of a text is the sum over its words of terms computed where the counts are.
 """
 
@@ -25,6 +24,8 @@ from tessera.session import cut_lineage
 
 END = np.uint64(0x5EED0FE4D0F7E87)
 PROBES = 2
+#: How often an unseen word counts as seen, as in the smoothed word score.
+UNSEEN = 0.5
 
 
 def tokens(text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +110,7 @@ def _filter_part(bits_per_entry: float, groups: int):
             terms = {"row": row, "n": np.bincount(place), "n_known": np.bincount(place, total[word] > 0),
                      "log_counts": np.bincount(place, np.log10(total[word] + 0.5))}
             terms = {name: terms[name][order].astype(kind) for name, kind in TERMS.items()}
-        level = np.frexp(np.maximum(total, 1))[1] - 1
+        level = np.frexp(total)[1]
         bits = max(64, int(level.sum() * bits_per_entry) // 8 * 8 + 8)
         filled = np.zeros(bits, bool)
         for step in range(int(level.max(initial=0))):
@@ -148,8 +149,10 @@ class CountFilter:
         for bucket, data in parts:
             start = self.starts[bucket] // 8
             self.data[start:start + len(data)] = np.frombuffer(data, np.uint8)
-        #: What an entry of each level occurred on average; level 0 holds single and unseen entries.
+        #: What an entry of each level occurred on average; level 0 holds unseen entries.
         self.means = np.where(types > 0, sums / np.maximum(types, 1), 0.0)
+        #: A false hit can lead to a level that no entry has; it counts as the next lower one that has some.
+        self.nearest = np.maximum.accumulate(np.where(types > 0, np.arange(len(types)), 0))
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         bucket = (hashes >> np.uint64(32)).astype(np.int64) * len(self.sizes) >> 32
@@ -164,19 +167,19 @@ class CountFilter:
             if not len(left):
                 break
             level[left] += 1
-        return level
+        return self.nearest[level]
 
 
 def _scores(model, weight: float):
     """(row, score): log10 probability of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single, double, n_tokens, rare = model.value
+        single, double, n_tokens = model.value
         for batch in batches:
             scores = []
             for text in text_slices(batch.column("text")):
                 hashes, offsets = tokens(text)
                 level = single.levels(hashes)
-                word = np.where(level > 0, single.means[level], rare) / n_tokens
+                word = np.where(level > 0, single.means[level], UNSEEN) / n_tokens
                 before = np.concatenate([[0], level[:-1]])
                 before[offsets[:-1]] = single.levels(np.array([END]))[0]
                 seen = double.levels(pairs(hashes, offsets))
@@ -215,10 +218,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         types, sums = (np.sum([r[c] for r in found] or [[0] * 64], axis=0) for c in ("types", "sums"))
         filters[pair] = CountFilter([(r["bucket"], bytes(r["filter"])) for r in found], types, sums, buckets)
         totals[pair] = int(types.sum()), int(sums.sum())
-        if not pair:
-            rare = (types[0] + 1) / (2 * types[0] + 1)
     n_types, n_tokens = totals[False]
-    model = spark.sparkContext.broadcast((filters[False], filters[True], max(n_tokens, 1), float(rare)))
+    model = spark.sparkContext.broadcast((filters[False], filters[True], max(n_tokens, 1)))
     scored = rows.select("row", "text").mapInArrow(_scores(model, pair_weight), "row long, score double")
     scored = scored.groupBy("row").agg(F.first("score").alias("score"), F.count("*").alias("same"))
     terms = (parts.where("group is not null").select("group", *TERMS).groupBy("group")

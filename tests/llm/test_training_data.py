@@ -166,6 +166,15 @@ def test_scores(spark, rows):
     assert score_texts(make_docs(spark, rows).limit(0), train).count() == 0
 
 
+def test_scores_know_single_occurrences(spark):
+    seen = [f"w{i}" for i in range(200)]
+    mixed = random.Random(1).sample(seen, 200)
+    texts = [seen, seen, mixed, [f"v{i}" for i in range(200)]]
+    docs = make_docs(spark, [(i, " ".join(t), None) for i, t in enumerate(texts)])
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") == 0).collect()}
+    assert got[1] > got[2] + 100 and got[2] > got[3] + 10
+
+
 def test_mix(spark, rows):
     docs = make_docs(spark, rows)
     size = {r[0]: r[1] for r in docs.groupBy("source").agg(F.sum(F.lit(1)), F.first("n_chars")).collect()}
