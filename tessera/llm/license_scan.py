@@ -1,9 +1,12 @@
-"""Find licence notices in documents, paragraph by paragraph, and name their family.
+"""Find licence notices in documents, on one line or wrapped over several, and name their family.
 
 A logistic regression over word n-grams is trained on notices, varied at random, against paragraphs of
 the corpus. Two more classes hold what is no licence and what talks like one but matches no family, so
 odd wordings come out as ``unknown`` rather than as the nearest family. Probabilities are calibrated on
 held-out examples, and a family is only reported when the paragraph also holds most of one of its notices.
+
+Each line is read alone, and so are the words around each line break, as many to either side as the longest
+notice has. A wrapped notice lies whole in such a stretch, however many lines it takes. Blank lines end it.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.llm.text_arrays import TextSlice, _runs, lines, mix, range_hashes, text_slices
+from tessera.llm.text_arrays import TextSlice, Words, _runs, lines, mix, range_hashes, text_slices
 
 #: Customary short notices by licence family.
 NOTICES = {
@@ -43,24 +46,58 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def _grams(text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of runs of one to three words in a row, and where in the bytes each ends."""
+class Grams(NamedTuple):
+    """Runs of one to three words in a row: their hashes, or places in a vocabulary, and word ranges."""
+
+    value: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def where(self, mask: np.ndarray) -> Grams:
+        return Grams(*(x[mask] for x in self))
+
+
+def _grams(text: TextSlice) -> tuple[Grams, np.ndarray]:
+    """The n-grams of a slice, and where in the bytes each word starts."""
     found = _runs(_LETTER[text.data], text.offsets)
     one = range_hashes(text, found.start, found.end, fold_case=True)
     two = mix(one[:-1] * np.uint64(3) + one[1:])
     three = mix(two[:-1] * np.uint64(5) + one[2:])
-    return np.concatenate([one, two, three]), np.concatenate([found.start, found.start[1:], found.start[2:]])
+    first = np.concatenate([np.arange(len(x)) for x in (one, two, three)])
+    return Grams(np.concatenate([one, two, three]), first, first + np.repeat([1, 2, 3], [len(one), len(two), len(three)])), found.start
 
 
-def _features(text: TextSlice, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Distinct (line, n-gram) hits of the vocabulary, and the number of lines. No n-gram crosses a line."""
-    line = lines(text)
+def _hits(text: TextSlice, vocabulary: np.ndarray) -> tuple[Grams, np.ndarray]:
+    """The n-grams that are in the vocabulary, as places in it, and where each word starts."""
     grams, start = _grams(text)
-    at = np.minimum(np.searchsorted(vocabulary, grams), len(vocabulary) - 1)
-    hit = vocabulary[at] == grams
-    owner = np.searchsorted(line.start, start[hit], side="right") - 1
-    pairs = np.unique(owner * len(vocabulary) + at[hit])
-    return pairs // len(vocabulary), pairs % len(vocabulary), len(line.start)
+    at = np.minimum(np.searchsorted(vocabulary, grams.value), len(vocabulary) - 1)
+    return grams._replace(value=at).where(vocabulary[at] == grams.value), start
+
+
+def _inside(hits: Grams, begin: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (span, n-gram) of the n-grams that lie whole in a span of words; neither border may go back."""
+    low = np.searchsorted(end, hits.last)
+    count = np.maximum(np.searchsorted(begin, hits.first, side="right") - low, 0)
+    span = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+    pairs = np.unique(span * width + np.repeat(hits.value, count))
+    return pairs // width, pairs % width
+
+
+def _line_words(line: Words, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.searchsorted(start, line.start), np.searchsorted(start, line.end)
+
+
+def _around_breaks(line: Words, begin: np.ndarray, end: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each line break inside a paragraph, the span of up to ``reach`` words to either side of it."""
+    doc = np.searchsorted(line.offsets, np.arange(len(begin)), side="right")
+    full = end > begin
+    joined = np.zeros(len(begin), bool)
+    joined[1:] = (line.start[1:] == line.end[:-1] + 1) & (doc[1:] == doc[:-1]) & full[1:] & full[:-1]
+    opens = np.flatnonzero(~joined)
+    paragraph = np.cumsum(~joined)[joined] - 1
+    closes = np.append(opens[1:], len(begin)) - 1
+    return (np.maximum(begin[opens][paragraph], begin[joined] - reach),
+            np.minimum(end[closes][paragraph], begin[joined] + reach))
 
 
 def _slice_of(texts: list[str]) -> TextSlice:
@@ -72,6 +109,7 @@ class LicenseModel(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
     notices: list[tuple[int, np.ndarray]]
+    longest: int
 
     def probabilities(self, line: np.ndarray, gram: np.ndarray, count: int) -> np.ndarray:
         score = np.tile(self.bias, (count, 1))
@@ -95,10 +133,12 @@ def train(background: list[str], copies: int = 60, steps: int = 300, seed: int =
                 examples.append((" ".join([*some(12), *words, *some(12)]), label))
     for _ in range(copies * 5):
         examples.append((" ".join([*some(6), "license", *rng.choice(every, rng.integers(3, 12)), *some(6)]), len(CLASSES) - 2))
-    grams = lambda t: np.unique(_grams(_slice_of([t]))[0])
+    grams = lambda t: np.unique(_grams(_slice_of([t]))[0].value)
     notices = [(label, grams(n)) for label, group in enumerate(NOTICES.values()) for n in group]
     vocabulary = np.unique(np.concatenate([g for _, g in notices]))
-    line, gram, count = _features(_slice_of([t for t, _ in examples]), vocabulary)
+    text, count = _slice_of([t for t, _ in examples]), len(examples)
+    hits, start = _hits(text, vocabulary)
+    line, gram = _inside(hits, *_line_words(lines(text), start), len(vocabulary))
     x = np.zeros((count, len(vocabulary)))
     x[line, gram] = 1
     y = np.eye(len(CLASSES))[[label for _, label in examples]]
@@ -117,7 +157,77 @@ def train(background: list[str], copies: int = 60, steps: int = 300, seed: int =
     loss = {s: -np.log((chances(held, s) * y[held]).sum(axis=1) + 1e-12).mean() for s in (0.5, 0.75, 1.0, 1.5, 2.0, 3.0)}
     scale = min(loss, key=loss.get)
     return LicenseModel(vocabulary, weights * scale, bias * scale,
-                        [(label, np.searchsorted(vocabulary, g)) for label, g in notices])
+                        [(label, np.searchsorted(vocabulary, g)) for label, g in notices],
+                        max(len(_grams(_slice_of([n]))[1]) for group in NOTICES.values() for n in group))
+
+
+class Notice(NamedTuple):
+    """A notice in the words ``begin`` to ``end`` of a slice."""
+
+    begin: int
+    end: int
+    label: int
+    probability: float
+    share: float
+
+    def meets(self, other: Notice) -> bool:
+        return self.begin < other.end and other.begin < self.end
+
+
+def _extent(hits: Grams, notice: np.ndarray, begin: int, end: int) -> tuple[int, int]:
+    """The words from the first to the last three in a row that a span shares with a notice, else the span."""
+    own = hits.where(slice(*np.searchsorted(hits.first, [begin, end])))
+    own = own.where((own.last <= end) & np.isin(own.value, notice))
+    return (int(own.first[0]), int(own.last[-1])) if len(own.first) else (begin, end)
+
+
+def _notices(text: TextSlice, model: LicenseModel, least: float, overlap: float) -> Iterator[tuple[int, Notice]]:
+    """(line, notice) for each notice of a slice, with the line it begins on."""
+    hits, start = _hits(text, model.vocabulary)
+    threes = hits.where(hits.last - hits.first == 3)
+    line, unknown = lines(text), len(CLASSES) - 2
+
+    def likely(begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(begin, end, n-grams, chances) of the spans that read like a notice."""
+        span, gram = _inside(hits, begin, end, len(model.vocabulary))
+        hit, span = np.unique(span, return_inverse=True)
+        chance = model.probabilities(span, gram, len(hit))
+        edges = np.searchsorted(span, np.arange(len(hit) + 1))
+        for i in np.flatnonzero(chance[:, -1] < 1 - least):
+            yield int(begin[hit[i]]), int(end[hit[i]]), gram[edges[i]:edges[i + 1]], chance[i]
+
+    begin, end = _line_words(line, start)
+    line_of = lambda word: int(np.searchsorted(end, word, side="right"))
+    single: dict[int, Notice] = {}
+    for first, last, own, chance in likely(begin, end):
+        best = int(chance[:-1].argmax())
+        near, notice = max(((np.isin(g, own).mean(), i) for i, (label, g) in enumerate(model.notices) if label == best), default=(0.0, 0))
+        known = near >= overlap and chance[best] >= least
+        place = _extent(threes, model.notices[notice][1], first, last) if known else (first, last)
+        single[line_of(first)] = Notice(*place, best if known else unknown, float(chance[best]), float(near))
+    wrapped = set()
+    for first, last, own, _ in likely(*_around_breaks(line, begin, end, model.longest)):
+        for label, g in model.notices:
+            near = np.isin(g, own).mean()
+            if near < overlap:
+                continue
+            place = _extent(threes, g, first, last)
+            if line_of(place[0]) == line_of(place[1] - 1):
+                continue
+            gram = np.unique(hits.value[(hits.first >= place[0]) & (hits.last <= place[1])])
+            chance = model.probabilities(np.zeros(len(gram), int), gram, 1)[0, label]
+            if chance >= least:
+                wrapped.add(Notice(*place, label, float(chance), float(near)))
+    taken: list[Notice] = []
+    for notice in sorted(wrapped, key=lambda n: (-n.share, n.end - n.begin, n)):
+        over = [i for i in range(line_of(notice.begin), line_of(notice.end - 1) + 1) if i in single and single[i].meets(notice)]
+        if any(single[i].label != unknown and (single[i].label == notice.label or single[i].share >= notice.share) for i in over):
+            continue
+        if not any(notice.meets(other) for other in taken):
+            taken.append(notice)
+            for i in over:
+                del single[i]
+    yield from sorted([*single.items(), *((line_of(n.begin), n) for n in taken)])
 
 
 def _scan(shared, least: float, overlap: float):
@@ -126,22 +236,12 @@ def _scan(shared, least: float, overlap: float):
         for batch in batches:
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for text in text_slices(batch.column("text")):
-                line, gram, _ = _features(text, model.vocabulary)
-                if not len(line):
-                    continue
-                where = lines(text)
-                hit, line = np.unique(line, return_inverse=True)
-                chance = model.probabilities(line, gram, len(hit))
-                edges = np.searchsorted(line, np.arange(len(hit) + 1))
-                doc = np.searchsorted(where.offsets, hit, side="right") - 1
-                for i in np.flatnonzero(chance[:, -1] < 1 - least):
-                    own = gram[edges[i]:edges[i + 1]]
-                    best = int(chance[i, :-1].argmax())
-                    near = max((np.isin(g, own).mean() for label, g in model.notices if label == best), default=0.0)
-                    family = CLASSES[best] if near >= overlap and chance[i, best] >= least else "unknown"
-                    found[text.first + doc[i]].append({
-                        "paragraph": int(hit[i] - where.offsets[doc[i]]), "family": family,
-                        "probability": float(chance[i, best]), "notice_share": float(near)})
+                offsets = lines(text).offsets
+                for line, notice in _notices(text, model, least, overlap):
+                    doc = int(np.searchsorted(offsets, line, side="right")) - 1
+                    found[text.first + doc].append({
+                        "paragraph": line - int(offsets[doc]), "family": CLASSES[notice.label],
+                        "probability": notice.probability, "notice_share": notice.share})
             kind = pa.list_(pa.struct([("paragraph", pa.int64()), ("family", pa.string()),
                                        ("probability", pa.float64()), ("notice_share", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, kind)], ["key", "notices"])
@@ -152,7 +252,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", trai
                   least_probability: float = 0.5, notice_share: float = 0.6) -> DataFrame:
     """(key, notices, families) for every row; both arrays are empty where no notice is found.
 
-    Paragraphs are non-empty lines, numbered from 0. The classifier learns what ordinary paragraphs
+    Paragraphs are non-empty lines, numbered from 0; a notice wrapped over several is given once, with the
+    first of them. The classifier learns what ordinary paragraphs
     look like from ``training_documents`` documents, those with the smallest hash of their key; all
     documents are scanned whole. Null and empty texts have no paragraphs.
     """

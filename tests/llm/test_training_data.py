@@ -199,6 +199,20 @@ def test_packing(spark, rows):
     assert pack_documents(make_docs(spark, rows).limit(0)).count() == 0
 
 
+def test_wrapped_licenses(spark):
+    texts = {"This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+             "This work is licensed under the GNU\nGeneral Public License, version 3": ["gpl"],
+             "Some words\nThis work is\nlicensed under a Creative\nCommons Attribution-\nShareAlike 4.0\nInternational License\nmore": ["cc-by-sa"],
+             "Released under the MIT License.\nThis work is licensed under the GNU\nGeneral Public License, version 3": ["gpl", "mit"],
+             "Licensed under CC BY 4.0\nLicensed under CC BY-NC 4.0": ["cc-by", "cc-by-nc"]}
+    prose = [(100 + i, f"the {i} rivers of this land run\nunder old bridges to the sea", None) for i in range(40)]
+    docs = make_docs(spark, [*((i, t, None) for i, t in enumerate(texts)), *prose])
+    got = {r["doc_id"]: r for r in scan_licenses(docs).collect()}
+    assert [got[i]["families"] for i in range(len(texts))] == list(texts.values())
+    assert [n["paragraph"] for n in got[2]["notices"]] == [1]
+    assert not any(got[i]["families"] for i, _, _ in prose)
+
+
 def test_licenses(spark, rows):
     notices = [(100, "words\nReleased under the MIT License.\nmore", None), (101, "Licensed under CC BY-NC 4.0.", None),
                (102, "You need a driving license to rent a car here", None)]
