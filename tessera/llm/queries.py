@@ -52,8 +52,9 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier one has, and the runs cut."""
-    return drop_repeated_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "removed_runs", "text")
+    """Every document without the lines that an earlier one has, however short, and the runs cut."""
+    docs = read_table(spark, tables_dir, "documents")
+    return drop_repeated_lines(docs, min_words=1).select("doc_id", "removed_runs", "text")
 
 
 def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.minhash_dedup import near_duplicates, rare_shingle_pairs, rare_shingles
 from tessera.llm.packing import best_fit, pack_documents
 from tessera.llm.quality_rules import keep_good, quality_of
+from tessera.llm.queries import line_copies
 from tessera.llm.repeat_removal import remove_repeats
 from tessera.llm.source_mixing import mix_sources, mixing_plan, with_copies
 
@@ -139,6 +140,22 @@ def test_repeated_lines(spark, rows):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_repeated_lines(spark, rows, tmp_path):
+    footer = [(200 + i, f"text number {i}\nread more about this in our next issue\nend", None) for i in range(5)]
+    own = [r for r in dict.fromkeys(rows) if r[0] is not None] + footer
+    make_docs(spark, own).write.parquet(str(tmp_path / "documents.parquet"))
+    seen, want = set(), {}
+    for i, text, _ in own:
+        kept = []
+        for line in (text or "").split("\n"):
+            key = line.encode().strip()
+            if not key or key not in seen:
+                kept.append(line)
+            seen.add(key)
+        want[i] = None if text is None else "\n".join(kept)
+    assert {r["doc_id"]: r["text"] for r in line_copies(spark, str(tmp_path)).collect()} == want
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((30, 64))
