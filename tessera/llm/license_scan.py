@@ -11,6 +11,8 @@ notice has. A wrapped notice lies whole in such a stretch, however many lines it
 
 from __future__ import annotations
 
+import heapq
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -248,19 +250,26 @@ def _scan(shared, least: float, overlap: float):
     return run
 
 
+def sample_paragraphs(text: str, most: int) -> list[str]:
+    """Up to ``most`` distinct paragraphs from anywhere in a text, those with the smallest hash."""
+    distinct = {p for p in text.split("\n") if p.strip()}
+    return heapq.nsmallest(most, distinct, key=lambda p: (zlib.crc32(p.encode()), p))
+
+
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", training_documents: int = 300,
-                  least_probability: float = 0.5, notice_share: float = 0.6) -> DataFrame:
+                  training_paragraphs: int = 20, least_probability: float = 0.5, notice_share: float = 0.6) -> DataFrame:
     """(key, notices, families) for every row; both arrays are empty where no notice is found.
 
     Paragraphs are non-empty lines, numbered from 0; a notice wrapped over several is given once, with the
     first of them. The classifier learns what ordinary paragraphs
-    look like from ``training_documents`` documents, those with the smallest hash of their key; all
-    documents are scanned whole. Null and empty texts have no paragraphs.
+    look like from ``training_documents`` documents, those with the smallest hash of their key, and up to
+    ``training_paragraphs`` of each, drawn by hash from the whole text; all documents are
+    scanned whole. Null and empty texts have no paragraphs.
     """
     spark = docs.sparkSession
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     sample = rows.where("text is not null").orderBy(F.xxhash64("key"), "key").limit(training_documents).collect()
-    background = [p for row in sample for p in row["text"].split("\n")[:20] if p.strip()]
+    background = [p for row in sample for p in sample_paragraphs(row["text"], training_paragraphs)]
     shared = spark.sparkContext.broadcast(train(background))
     kind = docs.select(docs[key]).schema[0].dataType.simpleString()
     found = rows.mapInArrow(_scan(shared, least_probability, notice_share),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm.chat_format import format_chats, loss_text, read_turns
 from tessera.llm.embedding_dedup import linked_vectors
 from tessera.llm.language_model import score_texts
-from tessera.llm.license_scan import scan_licenses
+from tessera.llm.license_scan import sample_paragraphs, scan_licenses
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.minhash_dedup import near_duplicates, rare_shingle_pairs, rare_shingles
 from tessera.llm.packing import best_fit, pack_documents
@@ -230,6 +230,13 @@ def test_wrapped_licenses(spark):
     assert not any(got[i]["families"] for i, _, _ in prose)
 
 
+def test_sampled_paragraphs_come_from_the_whole_text():
+    text = "\n".join(f"paragraph {i}" for i in range(1000))
+    got = [int(p.split()[1]) for p in sample_paragraphs(text, 20)]
+    assert len(set(got)) == 20 and min(got) < 300 and max(got) > 700
+    assert sample_paragraphs("\n \none\none", 20) == ["one"]
+
+
 def test_licenses(spark, rows):
     notices = [(100, "words\nReleased under the MIT License.\nmore", None), (101, "Licensed under CC BY-NC 4.0.", None),
                (102, "You need a driving license to rent a car here", None)]
