@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.chat_format import format_chats, loss_text, read_turns
+from tessera.llm.conversation_repair import repair_conversations
+from tessera.llm.decontaminate import find_leaks
 from tessera.llm.embedding_dedup import linked_vectors
 from tessera.llm.language_model import score_texts
 from tessera.llm.license_scan import scan_licenses
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.minhash_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
+from tessera.llm.periodic_runs import periodic_runs
 from tessera.llm.quality_rules import quality_of
 from tessera.llm.repeat_removal import remove_repeats
 from tessera.llm.source_mixing import mixing_plan, with_copies
@@ -81,3 +84,32 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in every document, with family, place and probability."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats ten words or more of benchmark items, and which items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc.doc_id", "leak.n_words", "leak.n_hit", F.size("leak.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"),
+                        (F.col("leak.n_hit") > 0).alias("contaminated"))
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired turns."""
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return repair_conversations(turns).withColumn("repaired_sha256", F.sha2(lines, 256)).drop("turns")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs, the longest one, and digests of all runs and of the collapsed text per document."""
+    longest = F.get(F.array_sort("repeats.runs", lambda a, b: F.when(a["length"] != b["length"], F.signum(b["length"] - a["length"]))
+                                 .when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
+                                 .otherwise(F.signum(a["period"] - b["period"])).cast("int")), F.lit(0))
+    line = lambda r: F.concat(F.concat_ws(",", *(r[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n"))
+    return periodic_runs(docs).select(
+        "doc.doc_id", F.size("repeats.runs").cast("long").alias("n_runs"), longest.alias("run"),
+        F.sha2(F.array_join(F.transform("repeats.runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("repeats.collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "run.*", F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+             "runs_sha256", "collapsed_sha256")

@@ -91,8 +91,15 @@ def _runs(inside: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
-def words(text: TextSlice) -> Words:
-    return _runs(WORD_BYTE[text.data], text.offsets)
+def words(text: TextSlice, word_byte: np.ndarray = WORD_BYTE) -> Words:
+    """Maximal runs of the bytes that ``word_byte`` (a flag for each of the 256 values) counts as part of words."""
+    return _runs(word_byte[text.data], text.offsets)
+
+
+def text_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """UTF-8 bytes, text i at offsets[i]:offsets[i+1], as an Arrow column."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
 
 
 def lines(text: TextSlice) -> Words:
