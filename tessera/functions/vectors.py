@@ -108,7 +108,10 @@ def nearest_rows(x: np.ndarray, centers: np.ndarray, nprobe: int = 1) -> np.ndar
 
 
 def arrow_list_to_matrix(arr, dim: int) -> np.ndarray:
-    """Dense ``(rows, dim)`` float32 matrix from an Arrow list array of equal-length vectors."""
+    """Dense ``(rows, dim)`` float32 matrix from an Arrow list array of equal-length vectors.
+
+    ``dim`` may be -1 when there is a row.
+    """
     import pyarrow as pa
 
     if isinstance(arr, pa.ChunkedArray):

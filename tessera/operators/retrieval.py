@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.nearest import BLOCK_BYTES, nearest_chunks, with_payload
 from tessera.functions.vectors import (arrow_list_to_matrix, has_dimension, is_zero_vector,
                                        nearest_rows, squared_l2, squared_l2_matrix, topk_pairs)
 
@@ -129,56 +130,6 @@ def _payload_schema(index: DataFrame, payload: tuple[str, ...]) -> list[T.Struct
     return [T.StructField(p, fields[p].dataType, True) for p in payload]
 
 
-def _topk_candidates_broadcast(qids, qmat, index: DataFrame, k: int, cid: str, cvec: str,
-                               payload: tuple[str, ...], dim: int, qid_name: str) -> DataFrame:
-    spark = _spark(index)
-    block = spark.sparkContext.broadcast((qids, qmat))
-    schema = T.StructType([T.StructField(qid_name, T.LongType(), False),
-                           T.StructField(cid, T.StringType(), False),
-                           T.StructField("score", T.DoubleType(), False),
-                           *_payload_schema(index, payload)])
-
-    def score_partition(batches):
-        ids, qm = block.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            cm = arrow_list_to_matrix(batch.column(cvec), dim)
-            cids = batch.column(cid).to_numpy(zero_copy_only=False)
-            qi, ci, sc = topk_pairs(qm, cm, cids, k)
-            take = pa.array(ci, type=pa.int64())
-            cols = [pa.array(ids[qi], type=pa.int64()), pa.array(cids[ci].astype(object), type=pa.string()),
-                    pa.array(sc, type=pa.float64())]
-            names = [qid_name, cid, "score"]
-            for p in payload:
-                cols.append(batch.column(p).take(take))
-                names.append(p)
-            yield pa.RecordBatch.from_arrays(cols, names=names)
-
-    src = _ensure_parallel(index.select(cid, cvec, *payload))
-    return src.mapInArrow(score_partition, schema)
-
-
-def _topk_candidates_grid(questions: DataFrame, index: DataFrame, k: int, qid: str, qvec: str,
-                          cid: str, cvec: str, payload: tuple[str, ...], dim: int,
-                          n_qblocks: int, n_cblocks: int) -> DataFrame:
-    """Blocked exact search: cogroup (question block, chunk block) cells and score each cell."""
-    q = (questions.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qvec"))
-         .withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.lit(n_qblocks)).cast("int"))
-         .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cblocks - 1)))))
-    c = (index.select(cid, cvec, *payload)
-         .withColumn("_cb", F.pmod(F.xxhash64(cid), F.lit(n_cblocks)).cast("int"))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qblocks - 1)))))
-    schema = T.StructType([T.StructField(qid, T.LongType(), False),
-                           T.StructField(cid, T.StringType(), False),
-                           T.StructField("score", T.DoubleType(), False),
-                           *_payload_schema(index, payload)])
-
-    score_cell = _arrow_cell_scorer(schema, "_qid", "_qvec", qid, cid, cvec, payload, k, dim)
-    return (q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb"))
-            .applyInArrow(score_cell, schema))
-
-
 def _arrow_cell_scorer(schema: T.StructType, q_id: str, q_vec: str, qid: str, cid: str, cvec: str,
                        payload: tuple[str, ...], k: int, dim: int):
     """Cogroup kernel: local top-k of one block of questions against one block of chunks (Arrow in/out)."""
@@ -215,28 +166,16 @@ def rank_candidates(cands: DataFrame, k: int, qid: str = "query_id", cid: str =
 
 def knn_join(questions: DataFrame, index: DataFrame, k: int = DEFAULT_K, *, qid: str = "query_id",
              qvec: str = "q_embedding", cid: str = "chunk_id", cvec: str = "embedding",
-             payload: tuple[str, ...] = HIT_PAYLOAD, dim: int = EXPECTED_DIM,
-             block_bytes: int = QUESTION_BLOCK_BYTES, chunk_block_rows: int = CHUNK_BLOCK_ROWS) -> DataFrame:
+             payload: tuple[str, ...] = HIT_PAYLOAD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exact top-k nearest index rows for every question with a usable vector.
 
     ``questions`` must already hold only usable vectors (see :func:`usable_questions`) and
-    ``index`` only searchable rows (see :func:`searchable_index`). Returns
-    ``qid, rank, cid, score`` and the payload columns, ranks 1..min(k, index size).
+    ``index`` only searchable rows, one per chunk (see :func:`searchable_index`). Returns
+    ``qid, rank, cid, score`` and the payload columns, ranks 1..min(k, index size). The search
+    itself runs once, here; reading the result again does not repeat it.
     """
-    qdf = questions.select(qid, qvec)
-    n_q = qdf.count()
-    if n_q * dim * 4 <= block_bytes:
-        qids, qmat = _collect_block(qdf, qid, qvec, dim)
-        cands = _topk_candidates_broadcast(qids, qmat, index, k, cid, cvec, payload, dim, qid)
-    else:
-        n_qblocks = int(math.ceil(n_q * dim * 4 / block_bytes))
-        n_c = index.count()
-        n_cblocks = max(1, int(math.ceil(n_c / chunk_block_rows)))
-        cands = _topk_candidates_grid(qdf, index, k, qid, qvec, cid, cvec, payload, dim,
-                                      n_qblocks, n_cblocks)
-    ranked = rank_candidates(cands, k, qid, cid)
-    return ranked.select(F.col(qid).cast("long").alias(qid), F.col("rank").cast("int").alias("rank"),
-                         cid, "score", *payload)
+    hits = nearest_chunks(questions, index, k, qid=qid, qvec=qvec, cid=cid, cvec=cvec, block_bytes=block_bytes)
+    return with_payload(hits, index, payload, qid, cid)
 
 
 def vector_distance(questions: DataFrame, index: DataFrame, *, qid: str = "query_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import context as ctx
 from tessera.operators import retrieval as rt
-from tessera.session import work_path
+from tessera.session import published, work_path
 from tessera.sources import store
 from tessera.sources.tables import read_table
 
@@ -29,7 +29,9 @@ def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _searchable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.searchable_index(_index(spark, tables_dir))
+    """The rows that can be searched, deduplicated once per state of the index."""
+    index = _index(spark, tables_dir)
+    return published(index, "searchable-index", lambda: rt.searchable_index(index))
 
 
 def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:

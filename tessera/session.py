@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # Settings the library relies on: UTC timestamps, adaptive execution with skew handling,
 # and Arrow for the few Python stages.
@@ -71,6 +72,26 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def published(source: DataFrame, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` makes from the files behind ``source``, written once for all jobs.
+
+    It is found again by the paths, sizes and times of those files, so a changed source is built anew.
+    """
+    spark = source.sparkSession
+    files = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, mark = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    root = work_path(spark, "published", f"{name}-{count}-{mark}")
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [str(f.getPath()) for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    path = next((r for r in sorted(runs) if fs.exists(jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))), None)
+    if path is None:
+        path = f"{root}/{uuid.uuid4().hex}"
+        build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers when it is not installed on them.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from tessera.functions.vectors import squared_l2_matrix
-from tessera.operators import retrieval as rt
+from tessera.operators import nearest, retrieval as rt
+from tessera.operators.questions import answer_questions
 from tessera.sources.tables import read_table
 
 
@@ -24,19 +25,51 @@ def _hits(df):
     return sorted((r["query_id"], r["rank"], r["chunk_id"], round(r["score"], 12)) for r in df.collect())
 
 
-def test_grid_path_equals_broadcast_path(inputs):
+def test_many_question_blocks_equal_one(inputs):
     questions, index = inputs
     a = _hits(rt.knn_join(questions, index, 3))
-    b = _hits(rt.knn_join(questions, index, 3, block_bytes=4 * 384 * 7, chunk_block_rows=13))
+    b = _hits(rt.knn_join(questions, index, 3, block_bytes=4 * 384 * 7))
     assert a == b and a
 
 
+def test_running_hits_equal_a_full_sort(monkeypatch):
+    rng = np.random.default_rng(4)
+    monkeypatch.setattr(nearest, "TILE_PAIRS", 50)
+    monkeypatch.setattr(nearest, "EXACT_PAIRS", 7)
+    questions = rng.normal(size=(30, 8)).astype(np.float32)
+    chunks = rng.normal(size=(200, 8)).astype(np.float32)
+    chunks[50:90] = chunks[3]  # the same vector many times: equal scores
+    ids = np.array([f"c{i}" for i in rng.permutation(200)], dtype=object)
+    for k in (1, 3, 60, 250):
+        hits = nearest.RunningHits(questions, k)
+        for i in range(0, 200, 33):
+            hits.add(chunks[i:i + 33], ids[i:i + 33])
+        scores = squared_l2_matrix(questions, chunks)
+        want = [(q, s, c) for q in range(30) for s, c in sorted(zip(scores[q], ids))[:k]]
+        assert [(q, s, c) for q, c, s in zip(*hits.result())] == want
+
+
+def test_questions_are_searched_once(inputs, spark):
+    questions, index = inputs
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<float>")
+    def counted(vector):
+        read.add(1)
+        return vector
+
+    counting = index.withColumn("embedding", counted.asNondeterministic()("embedding"))
+    answers = answer_questions(questions, counting)
+    assert answers.count() == questions.count() and answers.where("n_hits = 3").count() == questions.count()
+    assert read.value == index.count()
+
+
 def test_k_above_index_size_returns_every_row(spark):
     vecs = [[1.0, 0.0], [0.0, 1.0]]
     index = spark.createDataFrame([(f"c{i}", v, "s", 0, "t") for i, v in enumerate(vecs)],
                                   "chunk_id string, embedding array<float>, source string, page int, text string")
     q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, q_embedding array<float>")
-    out = rt.knn_join(q, index, 5, dim=2).collect()
+    out = rt.knn_join(q, index, 5).collect()
     assert sorted(r["rank"] for r in out) == [1, 2]
 
 
@@ -44,7 +77,7 @@ def test_ties_break_by_chunk_id(spark):
     index = spark.createDataFrame([("b", [1.0, 0.0]), ("a", [1.0, 0.0]), ("c", [0.0, 1.0])],
                                   "chunk_id string, embedding array<float>")
     q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, q_embedding array<float>")
-    out = rt.knn_join(q, index, 2, dim=2, payload=()).orderBy("rank").collect()
+    out = rt.knn_join(q, index, 2, payload=()).orderBy("rank").collect()
     assert [r["chunk_id"] for r in out] == ["a", "b"]
 
 
