@@ -1,99 +1,74 @@
-"""Calling a generator for a table of prompts, exactly once per distinct prompt.
+"""Calling a generator for a table of prompts, once per distinct prompt.
 
-Task retries, speculative tasks and repeated actions would otherwise call the model again. So
-answers go to an append-only store keyed by ``(generator name, prompt hash)``: a run first
-removes the prompts the store already answers, calls the model only for the rest, commits
-those answers atomically, and then reads every answer back from the store.
+Answers go to a folder keyed by generator and prompt. A run sends only the prompts that have no answer
+there yet, a few to a task, and each task's answers are in the folder as soon as it is done. So
+when a job fails half-way, or is run again, no prompt that was answered is paid for twice.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.generators import DEFAULT_GENERATOR
-from tessera.sources import store
+from tessera.functions.generators import DEFAULT_GENERATOR, check_credentials, generate_each
+from tessera.session import cut_lineage, fresh_work_path, path_exists
 
 ANSWER_SCHEMA = T.StructType([
-    T.StructField("generator", T.StringType(), False),
-    T.StructField("prompt_hash", T.StringType(), False),
-    T.StructField("answer", T.StringType(), True),
-    T.StructField("error", T.StringType(), True),
-    T.StructField("answered_at", T.TimestampType(), True),
-])
+    T.StructField("generator", T.StringType()), T.StructField("prompt_hash", T.StringType()),
+    T.StructField("answer", T.StringType()), T.StructField("error", T.StringType()),
+    T.StructField("answered_at", T.TimestampType())])
 
-DEFAULT_BATCH = 32
-DEFAULT_RETRIES = 3
+#: Prompts per call of the generator, and per task: what a lost executor can cost at most.
+CALL_PROMPTS, TASK_PROMPTS = 32, 256
 
 
-def prompt_hash(col: str = "prompt"):
-    return F.sha2(F.col(col), 256)
+def _call(generator, call_prompts: int, retries: int):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), call_prompts):
+                rows = frame.iloc[start:start + call_prompts]
+                said = generate_each(generator, rows["prompt"].tolist(), [list(p) for p in rows["passages"]], retries)
+                yield pd.DataFrame({"generator": generator.name, "prompt_hash": rows["prompt_hash"].values,
+                                    "answer": [a for a, _ in said], "error": [e for _, e in said],
+                                    "answered_at": pd.Timestamp.now(tz="UTC").tz_localize(None)})
 
+    return run
 
-def _call(generator, batch_size: int, retries: int):
-    def run(frames):
-        for pdf in frames:
-            prompts = pdf["prompt"].tolist()
-            hashes = pdf["prompt_hash"].tolist()
-            answers, errors = [], []
-            for start in range(0, len(prompts), batch_size):
-                chunk = prompts[start:start + batch_size]
-                result, err = None, None
-                for attempt in range(retries):
-                    try:
-                        result = generator.generate(chunk)
-                        if len(result) != len(chunk):
-                            raise ValueError("generator returned a different number of answers")
-                        break
-                    except Exception as exc:
-                        err = f"{type(exc).__name__}: {exc}"
-                        time.sleep(min(2 ** attempt * 0.1, 2.0))
-                if result is None:
-                    # answer one by one so a single bad prompt does not fail its neighbours
-                    for p in chunk:
-                        try:
-                            answers.append(generator.generate([p])[0])
-                            errors.append(None)
-                        except Exception as exc:
-                            answers.append(None)
-                            errors.append(f"{type(exc).__name__}: {exc}" or err)
-                else:
-                    answers.extend(result)
-                    errors.extend([None] * len(chunk))
-            yield pd.DataFrame({"generator": generator.name, "prompt_hash": hashes, "answer": answers,
-                                "error": errors, "answered_at": pd.Timestamp.now(tz="UTC").tz_localize(None)})
 
-    return run
+def stored_answers(spark: SparkSession, folder: str, generator) -> DataFrame:
+    """(prompt_hash, answer, error): the latest answer to each prompt, or its error when it has none."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], "prompt_hash string, answer string, error string")
+    rows = (spark.read.schema(ANSWER_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+            .where(F.col("generator") == generator.name))
+    order = F.struct(F.col("error").isNull(), "answered_at")
+    return rows.groupBy("prompt_hash").agg(F.max_by(F.struct("answer", "error"), order).alias("a")).select("prompt_hash", "a.*")
 
 
-def answered(df: DataFrame, generator=DEFAULT_GENERATOR, store_root: str | None = None,
-             batch_size: int = DEFAULT_BATCH, retries: int = DEFAULT_RETRIES) -> DataFrame:
-    """``df`` (with a ``prompt`` column) plus ``answer`` and ``gen_error``.
+def answered(df: DataFrame, generator=DEFAULT_GENERATOR, store_root: str | None = None, call_prompts: int = CALL_PROMPTS,
+             task_prompts: int = TASK_PROMPTS, retries: int = 3) -> DataFrame:
+    """``df`` (with ``prompt`` and optionally ``passages``) plus ``answer`` and ``gen_error``.
 
-    Null prompts are not sent. With ``store_root`` the answers are committed there and reused
-    across runs; without it each action calls the generator (for ad-hoc use).
+    Null prompts are not sent. ``store_root`` keeps the answers for later runs; failed ones are tried
+    again then. Missing credentials raise an error before anything else happens.
     """
-    keyed = df.withColumn("prompt_hash", prompt_hash())
-    distinct = keyed.filter(F.col("prompt").isNotNull()).select("prompt_hash", "prompt").dropDuplicates(["prompt_hash"])
     spark = df.sparkSession
-    if store_root is not None:
-        if store.is_committed(spark, store_root):
-            known = store.read(spark, store_root, ANSWER_SCHEMA).filter(F.col("generator") == generator.name)
-            # a failed answer is retried on the next run
-            done = known.filter(F.col("error").isNull()).select("prompt_hash")
-            distinct = distinct.join(done, "prompt_hash", "left_anti")
-        fresh = distinct.mapInPandas(_call(generator, batch_size, retries), ANSWER_SCHEMA)
-        store.append(fresh, store_root)
-        all_answers = store.read(spark, store_root, ANSWER_SCHEMA).filter(F.col("generator") == generator.name)
-        order = F.struct(F.col("error").isNotNull().alias("failed"), (-F.unix_micros("answered_at")).alias("t"))
-        best = all_answers.groupBy("prompt_hash").agg(F.min_by(F.struct("answer", "error"), order).alias("a"))
-        answers = best.select("prompt_hash", F.col("a")["answer"].alias("answer"), F.col("a")["error"].alias("error"))
-    else:
-        answers = distinct.mapInPandas(_call(generator, batch_size, retries), ANSWER_SCHEMA).select(
-            "prompt_hash", "answer", "error")
-    return (keyed.join(answers, "prompt_hash", "left").drop("prompt_hash")
-            .withColumnRenamed("error", "gen_error"))
+    check_credentials(spark, generator)
+    store_root = store_root or fresh_work_path(spark, "answers")
+    passages = F.coalesce("passages", F.array().cast("array<string>")) if "passages" in df.columns else F.array().cast("array<string>")
+    rows = cut_lineage(df.withColumn("prompt_hash", F.sha2(F.concat_ws("\x1f", F.col("prompt"), passages), 256)), "prompts")
+    done = stored_answers(spark, store_root, generator).where("error is null")
+    waiting = cut_lineage(rows.where("prompt is not null").select("prompt_hash", "prompt", passages.alias("passages"))
+                          .dropDuplicates(["prompt_hash"]).join(done, "prompt_hash", "left_anti"), "waiting")
+    count = waiting.count()
+    if count:
+        # version 2 of the committer moves a task's file to the folder when the task ends, not when the job does
+        (waiting.repartition(-(-count // task_prompts)).mapInPandas(_call(generator, call_prompts, retries), ANSWER_SCHEMA)
+         .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(f"{store_root}/run={uuid.uuid4().hex}"))
+    answers = stored_answers(spark, store_root, generator).withColumnRenamed("error", "gen_error")
+    return rows.join(answers, "prompt_hash", "left").drop("prompt_hash")

@@ -20,7 +20,7 @@ from tessera.functions.vectors import arrow_list_to_matrix, squared_l2_pairs
 from tessera.session import cut_lineage, fresh_work_path
 
 #: Bytes of question vectors that are sent to every task at a time.
-BLOCK_BYTES = 32 * 1024 * 1024
+BLOCK_BYTES = 128 * 1024 * 1024
 #: Question and chunk pairs that are scored at once.
 TILE_PAIRS = 1 << 21
 #: Pairs whose exact score is computed at once.

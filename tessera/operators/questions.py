@@ -66,7 +66,7 @@ def answer_questions(questions: DataFrame, index: DataFrame, k: int = DEFAULT_K,
     rows = base.select("query_id", F.coalesce(F.col("n_hits"), F.lit(0)).cast("int").alias("n_hits"),
                        context.alias("context"),
                        F.coalesce(F.col("sources"), F.array().cast("array<string>")).alias("sources"),
-                       prompt.alias("prompt"), blank.alias("_blank"))
+                       prompt.alias("prompt"), "passages", blank.alias("_blank"))
     out = answered(rows, generator, store_root)
     status = (F.when(F.col("_blank"), F.lit("no_question"))
               .when(F.col("answer").isNull(), F.lit("failed")).otherwise(F.lit("answered")))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.generators import DEFAULT_GENERATOR
 from tessera.operators import questions as qs
+from tessera.operators.context import context_and_sources, qa_prompt
 from tessera.operators.generation import answered
-from tessera.plans.documents import COMPACT_QA_TEMPLATE, _searchable, qa_prompt
-from tessera.session import work_path
+from tessera.plans.documents import _searchable, hits
+from tessera.session import cut_lineage, work_path
 from tessera.sources import store
 from tessera.sources.tables import read_table
 
@@ -32,7 +33,9 @@ def frequent_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One completion per answer prompt, from the configured generator at temperature 0.1."""
-    prompts = qa_prompt(spark, tables_dir)
+    contexts = cut_lineage(context_and_sources(hits(spark, tables_dir)), "contexts")
+    prompts = (qa_prompt(read_table(spark, tables_dir, "questions"), contexts)
+               .join(contexts.select("query_id", "passages"), "query_id", "left"))
     out = answered(prompts, DEFAULT_GENERATOR, answer_store(spark))
     return out.select("query_id", "prompt", "answer", F.lit(DEFAULT_GENERATOR.name).alias("generator"),
                       F.lit(DEFAULT_GENERATOR.temperature).alias("temperature"), "gen_error")
@@ -41,5 +44,5 @@ def generate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole answering job; the answer table is committed keyed by query_id."""
     result = qs.answer_questions(read_table(spark, tables_dir, "questions"), _searchable(spark, tables_dir),
-                                 template=COMPACT_QA_TEMPLATE, store_root=answer_store(spark))
+                                 store_root=answer_store(spark))
     return store.commit(result, work_path(spark, "tables", "answers"))

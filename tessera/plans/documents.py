@@ -20,9 +20,6 @@ from tessera.sources.tables import read_table
 WHITESPACE_SQL_CLASS = ("[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
                         "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
 
-# A compact answer template: the context, then the question, then the answer cue.
-COMPACT_QA_TEMPLATE = "Context:\n{context}\n\nQuestion: {question}\nAnswer:"
-
 
 def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "index_chunks")
@@ -99,7 +96,7 @@ def format_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qa_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
     contexts = ctx.assemble_context(hits(spark, tables_dir))
-    return ctx.qa_prompt(_questions(spark, tables_dir), contexts, COMPACT_QA_TEMPLATE)
+    return ctx.qa_prompt(_questions(spark, tables_dir), contexts)
 
 
 def retrieval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,17 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def published(source: DataFrame, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table that ``build`` makes from the files behind ``source``, written once for all jobs.
 
@@ -81,11 +92,9 @@ def published(source: DataFrame, name: str, build: Callable[[], DataFrame]) -> D
     files = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     count, mark = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
     root = work_path(spark, "published", f"{name}-{count}-{mark}")
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(root)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, folder = file_system(spark, root)
     runs = [str(f.getPath()) for f in fs.listStatus(folder)] if fs.exists(folder) else []
-    path = next((r for r in sorted(runs) if fs.exists(jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))), None)
+    path = next((r for r in sorted(runs) if path_exists(spark, f"{r}/_SUCCESS")), None)
     if path is None:
         path = f"{root}/{uuid.uuid4().hex}"
         build().write.parquet(path)

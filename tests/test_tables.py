@@ -109,7 +109,7 @@ def test_store_failed_write_leaves_table_unchanged(spark):
 
 def test_question_stream_survives_restart(spark):
     from tessera.plans.answers import answer_store
-    from tessera.plans.documents import COMPACT_QA_TEMPLATE, _searchable
+    from tessera.plans.documents import _searchable
     from tessera.streaming import questions as sq
 
     folder = tables_dir("sf0.01")
@@ -123,7 +123,7 @@ def test_question_stream_survives_restart(spark):
     index = _searchable(spark, folder)
     for _ in range(2):
         q = sq.start_question_stream(sq.read_question_stream(spark, landing, questions.schema), index,
-                                     f"{run}/answers", f"{run}/ckpt", answer_store(spark), COMPACT_QA_TEMPLATE)
+                                     f"{run}/answers", f"{run}/ckpt", answer_store(spark))
         q.awaitTermination()
         rest.coalesce(1).write.mode("append").parquet(landing)
         rest = rest.limit(0)

@@ -90,5 +90,4 @@ def test_quoted_passage_is_not_cut():
     from tessera.functions.generators import ExtractiveGenerator
 
     passage = "word " * 120 + "end"
-    answer = ExtractiveGenerator().generate([f"--- Document 1 (score: 0.1) ---\n[a.pdf]\n{passage}\n\nQuestion: what?"])[0]
-    assert passage in answer
+    assert ExtractiveGenerator().generate(["any prompt"], [[f"{passage} [a.pdf]", "second"]]) == [f"{passage} [a.pdf]"]
