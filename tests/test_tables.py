@@ -154,8 +154,7 @@ def test_chat_stream_equals_replay_without_late_turns(spark):
     q = sc.start_chat_streams(spark, stream, index, DEFAULT_EMBEDDER, work, COMPACT_CHAT_TEMPLATE)
     sc.finish_chat_streams(spark, q, work)
     got = sc.answered(spark, work)
-    late = (store.read(spark, f"{work}/late").select("conv_id", "turn") if store.is_committed(spark, f"{work}/late")
-            else spark.createDataFrame([], "conv_id long, turn long"))
+    late = sc.late_turn_report(spark, work).select("conv_id", "turn")
     kept = turns.join(late, ["conv_id", "turn"], "left_anti")
     want = ch.chat_replay(ch.session_cutoff(ch.dedupe_turns(kept)), index, DEFAULT_EMBEDDER,
                           template=COMPACT_CHAT_TEMPLATE)
