@@ -62,51 +62,6 @@ def squared_l2_matrix(q: np.ndarray, c: np.ndarray) -> np.ndarray:
     return acc
 
 
-def topk_pairs(q: np.ndarray, c: np.ndarray, c_ids: np.ndarray, k: int,
-               allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best chunks of ``c`` for every row of ``q``, as (question index, chunk index, score).
-
-    A fast matrix-product estimate picks candidates with a safety margin, the candidates are then
-    scored exactly, and each question keeps its ``k`` lowest (score, chunk id). Ties at the k-th
-    score are all kept as candidates, so the exact tie-break by chunk id is never lost.
-    ``allowed`` optionally masks the pairs that may be returned (used by cell-restricted search).
-    """
-    m, n = q.shape[0], c.shape[0]
-    if m == 0 or n == 0 or k <= 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, np.zeros(0, dtype=np.float64)
-    q64 = np.asarray(q, dtype=np.float64)
-    c64 = np.asarray(c, dtype=np.float64)
-    approx = (q64 * q64).sum(axis=1)[:, None] + (c64 * c64).sum(axis=1)[None, :] - 2.0 * (q64 @ c64.T)
-    if allowed is not None:
-        approx = np.where(allowed, approx, np.inf)
-    kk = min(k, n)
-    kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-    scale = np.maximum(1.0, np.abs(kth))
-    cand = approx <= (kth + 1e-7 * scale)[:, None]
-    if allowed is not None:
-        cand &= allowed
-    qi, ci = np.nonzero(cand)
-    exact = squared_l2_pairs(q64[qi], c64[ci])
-    ids = np.asarray(c_ids).astype(str)
-    order = np.lexsort((ids[ci], exact, qi))
-    qi, ci, exact = qi[order], ci[order], exact[order]
-    # position of each pair within its question's sorted run
-    starts = np.r_[0, np.flatnonzero(np.diff(qi)) + 1]
-    run_start = np.repeat(starts, np.diff(np.r_[starts, len(qi)]))
-    keep = (np.arange(len(qi)) - run_start) < k
-    return qi[keep], ci[keep], exact[keep]
-
-
-def nearest_rows(x: np.ndarray, centers: np.ndarray, nprobe: int = 1) -> np.ndarray:
-    """Indices of the ``nprobe`` nearest centers per row (exact scores, ties to the lower index)."""
-    d = squared_l2_matrix(x, centers)
-    if nprobe == 1:
-        return np.argmin(d, axis=1)[:, None]
-    idx = np.argsort(d, axis=1, kind="stable")
-    return idx[:, :nprobe]
-
-
 def arrow_list_to_matrix(arr, dim: int) -> np.ndarray:
     """Dense ``(rows, dim)`` float32 matrix from an Arrow list array of equal-length vectors.
 

@@ -1,20 +1,4 @@
-"""Vector search over a chunk index: hygiene, exact and approximate top-k, and coverage reports.
-
-Design for scale
-----------------
-* Exact top-k never materialises question x chunk pairs as rows. Each index partition scores a
-  block of questions with a NumPy matrix kernel and emits only its local top-k per question;
-  one shuffle on ``query_id`` then merges the candidates (``row_number`` with a rank filter,
-  which Catalyst plans as a per-partition group limit before the exchange).
-* When the question vectors fit a checked budget they travel to the tasks as one broadcast
-  block, so the index is read in place without any shuffle. Beyond the budget the work is cut
-  into a grid of (question block, chunk block) cells that are cogrouped and scored block by
-  block; no single task ever holds more than one block of each side.
-* Approximate search partitions the index into cells around k-means centroids (an inverted
-  file). A question only scores the chunks of its nearest cells. Cells are salted into
-  sub-blocks by size, so a hot cell (for example a boilerplate chunk repeated thousands of
-  times) is spread over many tasks instead of one.
-"""
+"""Vector search over a chunk index: which rows can be searched, exact search, and coverage reports."""
 
 from __future__ import annotations
 
@@ -26,20 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.nearest import BLOCK_BYTES, nearest_chunks, with_payload
-from tessera.functions.vectors import (arrow_list_to_matrix, has_dimension, is_zero_vector,
-                                       nearest_rows, squared_l2, squared_l2_matrix, topk_pairs)
+from tessera.functions.vectors import arrow_list_to_matrix, has_dimension, is_zero_vector, squared_l2, squared_l2_matrix
+from tessera.operators.nearest import BLOCK_BYTES, TILE_PAIRS, nearest_chunks, with_payload
 
 # The embedding model the persisted index is expected to come from, and its dimension.
 EXPECTED_MODEL = "mini-encoder-384"
 EXPECTED_DIM = 384
 DEFAULT_K = 3
 
-# Question vectors shipped to every task as one block are capped at this many bytes.
-QUESTION_BLOCK_BYTES = 64 * 1024 * 1024
-# Chunks scored against one question block in a grid cell or an approximate-search sub-cell.
-CHUNK_BLOCK_ROWS = 20_000
-
 HIT_PAYLOAD = ("source", "page", "text")
 
 
@@ -125,45 +103,6 @@ def _collect_block(df: DataFrame, id_col: str, vec_col: str, dim: int):
     return ids, mat
 
 
-def _payload_schema(index: DataFrame, payload: tuple[str, ...]) -> list[T.StructField]:
-    fields = {f.name: f for f in index.schema.fields}
-    return [T.StructField(p, fields[p].dataType, True) for p in payload]
-
-
-def _arrow_cell_scorer(schema: T.StructType, q_id: str, q_vec: str, qid: str, cid: str, cvec: str,
-                       payload: tuple[str, ...], k: int, dim: int):
-    """Cogroup kernel: local top-k of one block of questions against one block of chunks (Arrow in/out)."""
-    names = [f.name for f in schema.fields]
-
-    def score(qt: pa.Table, ct: pa.Table) -> pa.Table:
-        if qt.num_rows == 0 or ct.num_rows == 0:
-            return _empty_table(schema)
-        qm = arrow_list_to_matrix(qt.column(q_vec), dim)
-        cm = arrow_list_to_matrix(ct.column(cvec), dim)
-        cids = ct.column(cid).to_numpy()
-        qi, ci, sc = topk_pairs(qm, cm, cids, k)
-        take = pa.array(ci, type=pa.int64())
-        cols = [qt.column(q_id).take(pa.array(qi, type=pa.int64())), ct.column(cid).take(take),
-                pa.array(sc, type=pa.float64())]
-        cols += [ct.column(p).take(take) for p in payload]
-        return pa.Table.from_arrays(cols, names=names)
-
-    return score
-
-
-def _empty_table(schema: T.StructType) -> pa.Table:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema).empty_table()
-
-
-def rank_candidates(cands: DataFrame, k: int, qid: str = "query_id", cid: str = "chunk_id") -> DataFrame:
-    """Merge per-task candidates into the final ranks 1..k per question (ties by chunk id)."""
-    w = Window.partitionBy(qid).orderBy(F.col("score").asc(), F.col(cid).asc())
-    return (cands.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= k))
-
-
 def knn_join(questions: DataFrame, index: DataFrame, k: int = DEFAULT_K, *, qid: str = "query_id",
              qvec: str = "q_embedding", cid: str = "chunk_id", cvec: str = "embedding",
              payload: tuple[str, ...] = HIT_PAYLOAD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -180,7 +119,7 @@ def knn_join(questions: DataFrame, index: DataFrame, k: int = DEFAULT_K, *, qid:
 
 def vector_distance(questions: DataFrame, index: DataFrame, *, qid: str = "query_id",
                     qvec: str = "q_embedding", cid: str = "chunk_id", cvec: str = "embedding",
-                    dim: int = EXPECTED_DIM, block_bytes: int = QUESTION_BLOCK_BYTES) -> DataFrame:
+                    dim: int = EXPECTED_DIM, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score of every (question, chunk) pair: the full cross product, by definition of the output.
 
     Each index partition scores a broadcast block of questions with the matrix kernel; question
@@ -206,13 +145,13 @@ def vector_distance(questions: DataFrame, index: DataFrame, *, qid: str = "query
                 if batch.num_rows == 0 or len(ids) == 0:
                     continue
                 cm = arrow_list_to_matrix(batch.column(cvec), dim)
-                cids = batch.column(cid).to_numpy(zero_copy_only=False)
-                s = squared_l2_matrix(qm, cm)
-                qi = np.repeat(np.arange(len(ids)), len(cids))
-                ci = np.tile(np.arange(len(cids)), len(ids))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[qi], type=pa.int64()), pa.array(cids[ci].astype(object), type=pa.string()),
-                     pa.array(s.reshape(-1), type=pa.float64())], names=[qid, cid, "score"])
+                step = max(1, TILE_PAIRS // len(ids))
+                for first in range(0, len(cm), step):
+                    part = cm[first:first + step]
+                    take = pa.array(np.tile(np.arange(first, first + len(part)), len(ids)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(ids, len(part)), type=pa.int64()), batch.column(cid).take(take),
+                         pa.array(squared_l2_matrix(qm, part).reshape(-1))], names=[qid, cid, "score"])
 
         parts.append(src.mapInArrow(all_pairs, schema))
     out = parts[0]
@@ -242,153 +181,6 @@ def search(questions: DataFrame, index: DataFrame, query_id: int | None = None,
     return top.select(F.row_number().over(w).cast("int").alias("rank"), cid, "score", *payload)
 
 
-# --------------------------------------------------------------------------- approximate search
-
-def _assign_cells(vectors: DataFrame, centers: np.ndarray, cid: str, cvec: str, dim: int) -> DataFrame:
-    spark = _spark(vectors)
-    bc = spark.sparkContext.broadcast(centers)
-    schema = T.StructType([T.StructField(cid, T.StringType(), False), T.StructField("cell", T.IntegerType(), False)])
-
-    def assign(batches):
-        cm = bc.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = arrow_list_to_matrix(batch.column(cvec), dim)
-            cell = nearest_rows(x, cm, 1)[:, 0]
-            yield pa.RecordBatch.from_arrays([batch.column(cid), pa.array(cell.astype(np.int32), type=pa.int32())],
-                                             names=[cid, "cell"])
-
-    return vectors.select(cid, cvec).mapInArrow(assign, schema)
-
-
-def _cell_means(vectors: DataFrame, cells: DataFrame, cid: str, cvec: str) -> tuple[np.ndarray, np.ndarray]:
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
-    joined = cells.join(vectors.select(cid, cvec), cid)
-    means = (joined.groupBy("cell")
-             .agg(Summarizer.mean(array_to_vector(F.col(cvec))).alias("m"), F.count(F.lit(1)).alias("n"))
-             .select("cell", vector_to_array("m").alias("m"), "n")
-             .orderBy("cell").collect())
-    ids = np.array([r["cell"] for r in means], dtype=np.int64)
-    mat = np.array([r["m"] for r in means], dtype=np.float64)
-    return ids, mat
-
-
-def build_ann_cells(index: DataFrame, cells: int = 64, seed: int = 42, *, cid: str = "chunk_id",
-                    cvec: str = "embedding", dim: int = EXPECTED_DIM, max_refine: int = 100) -> DataFrame:
-    """Assign every searchable chunk to a cell of nearby vectors (k-means, refined to a fixed point).
-
-    MLlib's k-means (k-means|| seeding) gives the starting centroids. Lloyd steps then run on
-    the whole index until the centroids stop moving, so every chunk sits in the cell of its
-    nearest centroid (ties to the lower cell) and each centroid is the mean of its members.
-    Cells that end up empty are dropped and the rest renumbered 0..n-1. Only the centroids
-    (cells x dim numbers) ever reach the driver.
-    """
-    from pyspark import StorageLevel
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    vectors = index.select(cid, cvec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_distinct = vectors.select(F.xxhash64(cvec).alias("h")).distinct().limit(cells).count()
-        k = max(1, min(cells, n_distinct))
-        feats = vectors.select(array_to_vector(F.col(cvec)).alias("features"))
-        if k > 1:
-            model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, initMode="k-means||").fit(feats)
-            centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-        else:
-            centers = np.asarray(feats.limit(1).collect()[0][0], dtype=np.float64)[None, :]
-        assigned = None
-        for _ in range(max_refine):
-            assigned = _assign_cells(vectors, centers, cid, cvec, dim).persist(StorageLevel.MEMORY_AND_DISK)
-            ids, means = _cell_means(vectors, assigned, cid, cvec)
-            new_centers = means
-            stable = len(ids) == len(centers) and np.allclose(new_centers, centers[ids], rtol=0, atol=1e-12)
-            assigned.unpersist()
-            centers = new_centers
-            if stable:
-                break
-        final = _assign_cells(vectors, centers, cid, cvec, dim)
-        spark = _spark(index)
-        cent_rows = [(int(i), [float(x) for x in centers[i]]) for i in range(len(centers))]
-        cent_df = spark.createDataFrame(cent_rows, "cell int, centroid array<double>")
-        out = final.join(F.broadcast(cent_df), "cell").select(cid, "cell", "centroid")
-        return out
-    finally:
-        vectors.unpersist()
-
-
-def ann_join(questions: DataFrame, index: DataFrame, cells: DataFrame, k: int = DEFAULT_K, nprobe: int = 8, *,
-             qid: str = "query_id", qvec: str = "q_embedding", cid: str = "chunk_id", cvec: str = "embedding",
-             payload: tuple[str, ...] = HIT_PAYLOAD, dim: int = EXPECTED_DIM,
-             cell_block_rows: int = CHUNK_BLOCK_ROWS) -> DataFrame:
-    """Approximate top-k: each question scores only the chunks of its ``nprobe`` nearest cells.
-
-    ``cells`` is the output of :func:`build_ann_cells` (chunk_id, cell, centroid). A question
-    probes more cells than ``nprobe`` when needed to reach k chunks. Big cells are salted into
-    sub-blocks of at most ``cell_block_rows`` chunks; the question side is replicated over the
-    sub-blocks of the cells it probes, and each (cell, sub-block) is scored in one cogroup.
-    Returned rows carry exact scores and real index payloads.
-    """
-    spark = _spark(index)
-    cent = cells.select("cell", "centroid").dropDuplicates(["cell"]).orderBy("cell").collect()
-    cell_ids = np.array([r["cell"] for r in cent], dtype=np.int64)
-    centers = np.array([r["centroid"] for r in cent], dtype=np.float64)
-    sizes_rows = cells.groupBy("cell").count().collect()
-    size_by_cell = {int(r["cell"]): int(r["count"]) for r in sizes_rows}
-    sizes = np.array([size_by_cell.get(int(c), 0) for c in cell_ids], dtype=np.int64)
-    salts = np.maximum(1, np.ceil(sizes / cell_block_rows)).astype(np.int64)
-    bc = spark.sparkContext.broadcast((cell_ids, centers, sizes, salts))
-
-    probe_schema = T.StructType([T.StructField("_qid", T.LongType(), False),
-                                 T.StructField("_qvec", T.ArrayType(T.FloatType()), True),
-                                 T.StructField("cell", T.IntegerType(), False),
-                                 T.StructField("_salt", T.IntegerType(), False)])
-
-    def probe(batches):
-        cids_, cm, sz, sl = bc.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = arrow_list_to_matrix(batch.column(qvec), dim)
-            order = nearest_rows(x, cm, len(cids_))
-            rows_q, rows_c, rows_s = [], [], []
-            for i in range(batch.num_rows):
-                total = 0
-                for j, c in enumerate(order[i]):
-                    if j >= nprobe and total >= k:
-                        break
-                    total += sz[c]
-                    for s in range(sl[c]):
-                        rows_q.append(i)
-                        rows_c.append(int(cids_[c]))
-                        rows_s.append(s)
-            take = pa.array(np.asarray(rows_q, dtype=np.int64), type=pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(qid).take(take), batch.column(qvec).take(take),
-                 pa.array(np.asarray(rows_c, dtype=np.int32), type=pa.int32()),
-                 pa.array(np.asarray(rows_s, dtype=np.int32), type=pa.int32())],
-                names=["_qid", "_qvec", "cell", "_salt"])
-
-    q = questions.select(qid, qvec).mapInArrow(probe, probe_schema)
-    salt_df = spark.createDataFrame([(int(c), int(s)) for c, s in zip(cell_ids, salts)], "cell int, _nsalt int")
-    c = (index.select(cid, cvec, *payload).join(cells.select(cid, "cell"), cid)
-         .join(F.broadcast(salt_df), "cell")
-         .withColumn("_salt", F.pmod(F.xxhash64(cid), F.col("_nsalt")).cast("int")).drop("_nsalt"))
-    schema = T.StructType([T.StructField(qid, T.LongType(), False),
-                           T.StructField(cid, T.StringType(), False),
-                           T.StructField("score", T.DoubleType(), False),
-                           *_payload_schema(index, payload)])
-
-    score_cell = _arrow_cell_scorer(schema, "_qid", "_qvec", qid, cid, cvec, payload, k, dim)
-    cands = q.groupBy("cell", "_salt").cogroup(c.groupBy("cell", "_salt")).applyInArrow(score_cell, schema)
-    ranked = rank_candidates(cands, k, qid, cid)
-    return ranked.select(F.col(qid).cast("long").alias(qid), F.col("rank").cast("int").alias("rank"),
-                         cid, "score", *payload)
-
-
 # --------------------------------------------------------------------------- reports
 
 def corpus_profile(index: DataFrame, dim: int = EXPECTED_DIM) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import cells as cl
 from tessera.operators import context as ctx
 from tessera.operators import retrieval as rt
 from tessera.session import published, work_path
@@ -69,13 +70,22 @@ def search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_ann_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.build_ann_cells(_searchable(spark, tables_dir), cells=64)
+    return cl.build_ann_cells(_searchable(spark, tables_dir), cells=64)
 
 
-def ann_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cells that approximate search uses, fitted once per state of the index."""
     index = _searchable(spark, tables_dir)
-    cells = rt.build_ann_cells(index, cells=64)
-    return rt.ann_join(rt.usable_questions(_questions(spark, tables_dir)), index, cells, k=rt.DEFAULT_K)
+    return published(index, "search-cells", lambda: cl.build_cell_tree(index))
+
+
+def ann_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.ann_join(rt.usable_questions(_questions(spark, tables_dir)), _searchable(spark, tables_dir), search_cells(spark, tables_dir))
+
+
+def ann_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What approximate search finds and costs when it visits 1, 2, 4, ... cells."""
+    return cl.ann_recall(rt.usable_questions(_questions(spark, tables_dir)), _searchable(spark, tables_dir), search_cells(spark, tables_dir))
 
 
 def citation(spark: SparkSession, tables_dir: str) -> DataFrame:

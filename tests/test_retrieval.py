@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from tessera.functions.vectors import squared_l2_matrix
-from tessera.operators import nearest, retrieval as rt
+from tessera.operators import cells as cl, nearest, retrieval as rt
 from tessera.operators.questions import answer_questions
 from tessera.sources.tables import read_table
 
@@ -81,34 +81,54 @@ def test_ties_break_by_chunk_id(spark):
     assert [r["chunk_id"] for r in out] == ["a", "b"]
 
 
-def test_cells_are_a_fixed_point_and_ann_recall(inputs):
-    questions, index = inputs
-    cells = rt.build_ann_cells(index, cells=64).cache()
-    rows = cells.join(index.select("chunk_id", "embedding"), "chunk_id").collect()
-    cent = {}
-    for r in rows:
-        cent[r["cell"]] = np.array(r["centroid"])
+def test_cells_are_a_fixed_point(inputs):
+    _, index = inputs
+    rows = cl.build_ann_cells(index, cells=64).join(index.select("chunk_id", "embedding"), "chunk_id").collect()
+    cent = {r["cell"]: np.array(r["centroid"]) for r in rows}
     ids = sorted(cent)
-    cmat = np.stack([cent[i] for i in ids])
+    assert ids == list(range(len(ids)))
     x = np.array([r["embedding"] for r in rows], dtype=np.float64)
-    nearest = np.argmin(squared_l2_matrix(x, cmat), axis=1)
-    assert all(ids[n] == r["cell"] for n, r in zip(nearest, rows))
+    nearest_cell = np.argmin(squared_l2_matrix(x, np.stack([cent[i] for i in ids])), axis=1)
+    assert [r["cell"] for r in rows] == nearest_cell.tolist()
     for c in ids:
-        members = x[[r["cell"] == c for r in rows]]
-        assert len(members) > 0
-        assert np.allclose(members.mean(axis=0), cent[c], atol=1e-4)
-    exact = {}
-    for r in rt.knn_join(questions, index, 3).collect():
-        exact.setdefault(r["query_id"], set()).add(r["chunk_id"])
-    approx = {}
-    for r in rt.ann_join(questions, index, cells, 3, nprobe=8).collect():
-        approx.setdefault(r["query_id"], set()).add(r["chunk_id"])
-    recall = np.mean([len(exact[q] & approx.get(q, set())) / len(exact[q]) for q in exact])
-    assert recall >= 0.9
-    full = {}
-    for r in rt.ann_join(questions, index, cells, 3, nprobe=len(ids)).collect():
-        full.setdefault(r["query_id"], set()).add(r["chunk_id"])
-    assert full == exact
+        assert np.allclose(x[nearest_cell == c].mean(axis=0), cent[c], atol=1e-5)
+
+
+def chunks_by_question(hits):
+    found = {}
+    for r in hits.collect():
+        found.setdefault(r["query_id"], set()).add(r["chunk_id"])
+    return found
+
+
+def test_approximate_search_and_its_recall_report(spark):
+    folder = tables_dir("sf0.1")
+    index = rt.searchable_index(read_table(spark, folder, "index_chunks")).cache()
+    questions = rt.usable_questions(read_table(spark, folder, "questions")).cache()
+    cells = cl.build_cell_tree(index).cache()
+    n_cells = cells.select("cell").distinct().count()
+    assert cells.count() == index.count() and 10 < n_cells <= 49  # the index has 1,082 chunks
+    exact = chunks_by_question(rt.knn_join(questions, index, 3))
+    report = {(r["query_id"], r["nprobe"]): r for r in cl.ann_recall(questions, index, cells).collect()}
+    assert np.mean([report[q, 8]["recall"] for q in exact]) >= 0.9
+    for nprobe in (1, 8, n_cells):
+        found = chunks_by_question(cl.ann_join(questions, index, cells, nprobe=nprobe))
+        assert {q: len(found[q] & exact[q]) for q in exact} == {q: report[q, nprobe]["n_found"] for q in exact}
+        assert all(len(found[q]) == 3 for q in exact)
+    for q in exact:
+        assert (report[q, n_cells]["recall"], report[q, n_cells]["n_scanned"]) == (1, index.count())
+        scanned = [report[q, n]["n_scanned"] for n in (1, 2, 4, 8, 16, n_cells)]
+        assert scanned == sorted(scanned)
+
+
+def test_all_questions_in_one_cell_are_split(inputs, spark):
+    _, index = inputs
+    one = index.orderBy("chunk_id").select("embedding").first()[0]
+    questions = spark.range(50).select(F.col("id").alias("query_id"), F.array(*map(F.lit, one)).cast("array<float>").alias("q_embedding"))
+    cells = cl.build_cell_tree(index)
+    got = cl.ann_join(questions, index, cells, nprobe=1, question_rows=7, chunk_rows=5)
+    whole = cl.ann_join(questions, index, cells, nprobe=1)
+    assert _hits(got) == _hits(whole) and got.count() == 150
 
 
 def test_search_matches_knn_for_first_question(inputs):
