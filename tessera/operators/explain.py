@@ -6,7 +6,10 @@ order), ``bias``, ``prediction`` and ``x`` (the feature values as doubles, categ
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.features import CATEGORICAL_FEATURES, MODEL_FEATURES
@@ -82,24 +85,55 @@ def shap_pair(sv: DataFrame, top2: list[str], features=MODEL_FEATURES) -> DataFr
                      F.col("x")[i2].alias("second_value"))
 
 
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, shares: list[float], bins: int = 1000) -> DataFrame:
+    """keys, n and ``q``, the quantiles of ``value`` per group, linear between closest ranks.
+
+    Each wanted rank is narrowed down: count the values of its range in ``bins`` equal steps, keep the step
+    that holds the rank, and go on until one value is left. No task ever holds the values of a group.
+    """
+    values = cut_lineage(values.select(*keys, value).where(F.col(value).isNotNull()), "values")
+    spread = values.groupBy(*keys).agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+    place = lambda share: F.lit(share) * (F.col("n") - 1)
+    ranks = F.array_distinct(F.flatten(F.array(*(F.array(F.floor(place(s)), F.ceil(place(s))) for s in shares))))
+    groups = cut_lineage(spread, "groups")
+    wanted = cut_lineage(groups.select(*keys, F.explode(ranks).alias("rank"), "low", "high", F.lit(0).cast("long").alias("below")), "ranks")
+    found = []
+    while True:
+        found.append(wanted.where("low = high").select(*keys, "rank", "low"))
+        wanted = wanted.where("low < high")
+        if wanted.isEmpty():
+            break
+        same = [F.col(f"v.{k}").eqNullSafe(F.col(f"w.{k}")) for k in keys]
+        inside = values.alias("v").join(F.broadcast(wanted).alias("w"), reduce(and_, same) & F.col(f"v.{value}").between(F.col("w.low"), F.col("w.high")))
+        step = F.least(F.floor((F.col(f"v.{value}") - F.col("w.low")) / (F.col("w.high") - F.col("w.low")) * bins), F.lit(bins - 1))
+        counted = (inside.select("w.*", step.alias("step"), F.col(f"v.{value}").alias("x")).groupBy(*keys, "rank", "below", "step")
+                   .agg(F.count("*").alias("in_step"), F.min("x").alias("low"), F.max("x").alias("high")))
+        upto = F.sum("in_step").over(Window.partitionBy(*keys, "rank").orderBy("step"))
+        wanted = cut_lineage(counted.withColumn("upto", F.col("below") + upto).where("rank < upto and rank >= upto - in_step")
+                             .select(*keys, "rank", "low", "high", (F.col("upto") - F.col("in_step")).alias("below")), "ranks")
+    by_rank = (reduce(DataFrame.union, found).groupBy(*keys)
+               .agg(F.map_from_entries(F.collect_list(F.struct("rank", "low"))).alias("at")))
+    both = groups.alias("v").join(by_rank.alias("w"), reduce(and_, [F.col(f"v.{k}").eqNullSafe(F.col(f"w.{k}")) for k in keys]))
+
+    def quantile(share: float) -> Column:
+        low, high = F.col("at")[F.floor(place(share))], F.col("at")[F.ceil(place(share))]
+        return low + (high - low) * (place(share) - F.floor(place(share)))
+
+    return both.select(*(f"v.{k}" for k in keys), "n", F.array(*map(quantile, shares)).alias("q"))
+
+
 def shap_box_stats(sv_with_categories: DataFrame, features=MODEL_FEATURES,
                    categorical=CATEGORICAL_FEATURES) -> DataFrame:
     """Per category of each categorical feature: quartiles and 1.5 IQR whiskers of its SHAP values."""
     idx = {f: i for i, f in enumerate(features)}
     stacked = ", ".join(f"'{c}', `{c}`, shap[{idx[c]}]" for c in categorical)
-    long = sv_with_categories.selectExpr(f"stack({len(categorical)}, {stacked}) as (feature, category, s)")
-    q = long.groupBy("feature", "category").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("s", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select("feature", "category", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    j = long.join(q, ["feature", "category"])
-    low = F.min(F.when(F.col("s") >= F.col("q1") - 1.5 * iqr, F.col("s")))
-    high = F.max(F.when(F.col("s") <= F.col("q3") + 1.5 * iqr, F.col("s")))
-    w = j.groupBy("feature", "category").agg(low.alias("whisker_low"), high.alias("whisker_high"))
-    return q.join(w, ["feature", "category"]).select(
-        "feature", "category", F.col("n").cast("long").alias("n"), "q1", "median", "q3", "whisker_low", "whisker_high")
+    long = cut_lineage(sv_with_categories.selectExpr(f"stack({len(categorical)}, {stacked}) as (feature, category, s)"), "category-shap")
+    q = exact_quantiles(long, ["feature", "category"], "s", [0.25, 0.5, 0.75]).select(
+        "feature", "category", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    return long.join(F.broadcast(q), ["feature", "category"]).groupBy("feature", "category", "n", "q1", "median", "q3").agg(
+        F.min(F.when(F.col("s") >= F.col("q1") - reach, F.col("s"))).alias("whisker_low"),
+        F.max(F.when(F.col("s") <= F.col("q3") + reach, F.col("s"))).alias("whisker_high"))
 
 
 def shap_trend(dep: DataFrame, min_window: int = 10, divisor: int = 30, partitions: int | None = None) -> DataFrame:

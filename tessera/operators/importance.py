@@ -6,8 +6,6 @@ tables with one row per (method, feature), a handful of rows, so ordinary window
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,36 +94,14 @@ def permutation_importance(rows: DataFrame, ens: tr.Ensemble, features=MODEL_FEA
                            repeats: int = 15, seed: int = SEED, bucket_rows: int = 100_000) -> DataFrame:
     """Mean and population spread of the R-squared drop when a feature's column is permuted.
 
-    Each repeat draws one seeded permutation of the rows: rows fall into hash buckets of about
-    ``bucket_rows`` and each row takes the values of the next row in its bucket's hash order
-    (cyclically), so a column keeps exactly its own values and no task holds more than a bucket.
-    The same row permutation serves every feature of a repeat; each feature is still scored
-    with only its own column permuted. Drops are summed per row as differences of squared
-    errors, so a feature the model never uses gives exactly 0.
+    The drop is the rise in squared error over the label's total sum of squares; it is null when the label
+    does not vary. The rows are shuffled once for all repeats and features.
     """
-    spark = rows.sparkSession
-    base = rows.select("contract_id", *features, label).filter(F.col(label).isNotNull())
-    stats = base.agg(F.count(F.lit(1)).alias("n"), F.var_pop(label).alias("v")).first()
-    n, var = int(stats["n"]), stats["v"]
-    sst = (var or 0.0) * n
-    n_buckets = max(1, math.ceil(n / bucket_rows))
-    reps = base.withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    key = F.xxhash64(F.lit(seed), F.col("_r"), F.col("contract_id"))
-    reps = (reps.withColumn("_k", key)
-            .withColumn("_b", F.pmod(F.xxhash64(F.lit(seed + 7), F.col("_r"), F.col("contract_id")), F.lit(n_buckets))))
-    w = Window.partitionBy("_r", "_b").orderBy("_k", "contract_id")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    payload = F.struct(*[F.col(f) for f in features])
-    donor = F.coalesce(F.lead(payload, 1).over(w), F.first(payload).over(whole))
-    reps = reps.withColumn("_donor", donor)
-    reps = reps.select("contract_id", "_r", label, *features,
-                       *[F.col("_donor")[f].alias(f"_d_{f}") for f in features])
-    deltas = tr.permuted_losses(reps, ens, list(features), label, keep=("_r",))
-    per_repeat = deltas.groupBy("_r").agg(*[F.sum(F.col("delta")[i]).alias(f"f{i}") for i in range(len(features))])
-    long = per_repeat.select("_r", F.expr("stack({}, {}) as (feature, s)".format(
-        len(features), ", ".join(f"'{f}', f{i}" for i, f in enumerate(features)))))
-    drops = long.select("feature", (F.col("s") / F.lit(sst) if sst else F.lit(None).cast("double")).alias("drop"))
-    return _feature_table(spark, features).join(
+    known = rows.select("contract_id", *features, label).filter(F.col(label).isNotNull())
+    sst = known.agg(F.var_pop(label) * F.count(label)).first()[0]
+    deltas = tr.permuted_losses(known, ens, list(features), label, repeats=repeats, seed=seed, bucket_rows=bucket_rows)
+    drops = deltas.groupBy("feature", "repeat").agg((F.sum("delta") / F.lit(sst or None).cast("double")).alias("drop"))
+    return _feature_table(rows.sparkSession, features).join(
         drops.groupBy("feature").agg(F.avg("drop").alias("perm_mean"), F.stddev_pop("drop").alias("perm_std")),
         "feature", "left").select("feature", "perm_mean", "perm_std")
 

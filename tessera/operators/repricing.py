@@ -12,6 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.chat import utc_day
+
 # Senior age bands (inclusive) on the driver age.
 DEFAULT_BANDS = (("81-85", 81, 85), ("86-90", 86, 90), ("91-95", 91, 95))
 DEFAULT_TARGET = Decimal("1.25")
@@ -163,6 +165,46 @@ def churn_vs_rest(contracts: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
                     F.when(n_rest > 0, k_rest / n_rest).alias("churn_rest"))
 
 
+def _month_from(time: str) -> Column:
+    """The first start of a month (UTC) at or after a time."""
+    day = utc_day(time)
+    month = F.trunc(day, "month")
+    return F.when(F.unix_micros(time) == F.unix_date(month) * 86_400_000_000, month).otherwise(F.add_months(month, 1))
+
+
+def band_trend(versions: DataFrame, valid_versions: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
+    """Premium ratio and churn of each band at every start of a month, as the portfolio was then.
+
+    ``versions`` is the whole version history and sets the months; ``valid_versions`` are those of its
+    rows that count. A version adds its figures in the month it begins and takes them back in the month after
+    its end, so sums over time give every month without a row per contract and month.
+    """
+    known = F.col("resilie").isNotNull().cast("long")
+    figures = {"n": F.lit(1).cast("long"), "an": F.col("prime_an"), "ptf": F.col("prime_an") * F.col("ct4"),
+               "known": known, "churned": F.coalesce(F.col("resilie").cast("long"), F.lit(0))}
+    steps = F.explode(F.array(F.struct(_month_from("valid_from").alias("month"), F.lit(1).alias("sign")),
+                              F.struct(_month_from("valid_to").alias("month"), F.lit(-1).alias("sign"))))
+    changes = (priced(valid_versions).select(band_expr(bands=bands).alias("band"), steps.alias("step"), *(c.alias(n) for n, c in figures.items()))
+               .where("step.month is not null").groupBy("step.month", "band")
+               .agg(*(F.sum(F.when(F.col("step.sign") > 0, F.col(n)).otherwise(-F.col(n))).alias(n) for n in figures)))
+    span = versions.agg(F.min("valid_from").alias("first"), F.max("valid_from").alias("last"))
+    first, last = _month_from("first"), F.trunc(utc_day("last"), "month")
+    months = span.where(first <= last).select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    labels = F.array(*(F.lit(label) for label, _, _ in bands), F.lit(None).cast("string"))
+    grid = months.select("month", F.explode(labels).alias("band"))
+    upto = Window.partitionBy("g.band").orderBy("g.month")
+    then = (grid.alias("g").join(changes.alias("c"), (F.col("g.month") == F.col("c.month")) & F.col("g.band").eqNullSafe(F.col("c.band")), "left")
+            .select("g.month", "g.band", *(F.coalesce(F.sum(f"c.{n}").over(upto), F.lit(0)).alias(n) for n in figures)))
+    month = Window.partitionBy("month")
+    rest = lambda n: F.sum(n).over(month) - F.col(n)
+    share = lambda k, n: F.when(n > 0, k / n)
+    rated = then.select("*", share(F.col("churned"), F.col("known")).alias("churn_band"), share(rest("churned"), rest("known")).alias("churn_rest"))
+    return rated.where("band is not null and n > 0").select(
+        "month", "band", F.col("n").alias("n_contracts"), F.col("an").cast("decimal(18,2)").alias("sum_prime_an"),
+        F.col("ptf").cast("decimal(22,6)").alias("sum_prime_ptf"), (F.col("ptf").cast("double") / F.col("an").cast("double")).alias("ct_band"),
+        "churn_band", "churn_rest")
+
+
 def retention_roi(contracts: DataFrame, target=DEFAULT_TARGET, years: int = DEFAULT_REMAINING_YEARS,
                   bands=DEFAULT_BANDS) -> DataFrame:
     """Per capped band and in total: contracts retained, premium kept, and gain over loss."""

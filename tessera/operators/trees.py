@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Largest node table loaded as a model.
 MAX_NODES = 1_000_000
@@ -252,10 +253,11 @@ class Compiled:
             present = x <= thr
         return np.where(nulls[:, fi], bool(miss_left), present)
 
-    def predict(self, vals: np.ndarray, nulls: np.ndarray) -> np.ndarray:
+    def predict(self, vals: np.ndarray, nulls: np.ndarray, trees: list | None = None) -> np.ndarray:
+        """The sum over all trees, or over some of ``self.trees``."""
         m = vals.shape[0]
         acc = np.zeros(m, dtype=np.float64)
-        for weight, splits, leaves, _ in self.trees:
+        for weight, splits, leaves, _ in self.trees if trees is None else trees:
             left = {nid: self._left(s, vals, nulls) for nid, s in splits.items()}
             out = np.zeros(m, dtype=np.float64)
             for value, path, _ in leaves:
@@ -353,39 +355,36 @@ def shap_values(rows: DataFrame, ens: Ensemble, features: list[str], key: str =
     return src.mapInArrow(kernel, schema)
 
 
-def permuted_losses(rows: DataFrame, ens: Ensemble, features: list[str], label: str = "ct",
-                    donor_prefix: str = "_d_", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per row: the change in squared error when each feature in turn takes the donor's value.
+def permuted_losses(rows: DataFrame, ens: Ensemble, features: list[str], label: str = "ct", key: str = "contract_id",
+                    repeats: int = 15, seed: int = 42, bucket_rows: int = 100_000) -> DataFrame:
+    """(repeat, feature, delta): the rise in the sum of squared errors when one feature is shuffled.
 
-    ``rows`` holds the features, the label and, for every feature, a donor value in column
-    ``donor_prefix + feature``. Returns ``keep`` columns plus ``delta``: an array with, for each
-    feature, ``(label - permuted prediction)^2 - (label - prediction)^2``. A feature the model
-    never splits on gives exactly 0.
+    One shuffle deals the rows into hash buckets of about ``bucket_rows``; within a bucket every repeat and
+    feature gets a permutation of its own, drawn from ``seed``. Only the trees that split on a feature are
+    scored again, so a feature that the model never uses gives exactly 0.
     """
     spark = rows.sparkSession
-    compiled = Compiled(ens, features)
-    bc = spark.sparkContext.broadcast(compiled)
-    fields = {f.name: f for f in rows.schema.fields}
-    schema = T.StructType([fields[k] for k in keep] + [T.StructField("delta", T.ArrayType(T.DoubleType()), False)])
-
-    def kernel(batches):
-        c = bc.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            cols = _batch_columns(batch, c.features)
-            donors = _batch_columns(batch, [donor_prefix + f for f in c.features])
-            y = np.asarray(batch.column(label).to_numpy(zero_copy_only=False), dtype=np.float64)
-            vals, nulls = c.encode(cols)
-            base_err = (y - c.predict(vals, nulls)) ** 2
-            out = np.zeros((batch.num_rows, len(c.features)), dtype=np.float64)
-            for j, f in enumerate(c.features):
-                swapped = dict(cols)
-                swapped[f] = donors[donor_prefix + f]
-                pv, pn = c.encode(swapped)
-                out[:, j] = (y - c.predict(pv, pn)) ** 2 - base_err
-            arr = pa.FixedSizeListArray.from_arrays(pa.array(out.reshape(-1), type=pa.float64()), len(c.features))
-            yield pa.RecordBatch.from_arrays([batch.column(k) for k in keep] + [arr.cast(pa.list_(pa.float64()))],
-                                             names=list(keep) + ["delta"])
-
-    return rows.mapInArrow(kernel, schema)
+    shared = spark.sparkContext.broadcast(Compiled(ens, features))
+    buckets = max(1, -(-rows.count() // bucket_rows))
+    schema = T.StructType([T.StructField("repeat", T.IntegerType()), T.StructField("feature", T.StringType()),
+                           T.StructField("delta", T.DoubleType())])
+
+    def losses(bucket: tuple, rows: pa.Table) -> pa.Table:
+        model, out = shared.value, []
+        rows = rows.sort_by(key)
+        label_values = rows[label].to_numpy().astype(np.float64)
+        vals, nulls = model.encode({f: rows[f] for f in model.features})
+        error = label_values - model.predict(vals, nulls)
+        for j, feature in enumerate(model.features):
+            trees = [t for t in model.trees if any(split[0] == j for split in t[1].values())]
+            own = model.predict(vals, nulls, trees)
+            for repeat in range(repeats):
+                donor = np.random.default_rng([seed, bucket[0].as_py(), repeat, j]).permutation(len(vals))
+                swapped, missing = vals.copy(), nulls.copy()
+                swapped[:, j], missing[:, j] = vals[donor, j], nulls[donor, j]
+                change = model.predict(swapped, missing, trees) - own
+                out.append((repeat, feature, float((change * (change - 2 * error)).sum())))
+        return pa.table([pa.array(c) for c in zip(*out)], names=schema.names).cast(to_arrow_schema(schema))
+
+    return (rows.select(key, label, *features).withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets)))
+            .groupBy("_bucket").applyInArrow(losses, schema))

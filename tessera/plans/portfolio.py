@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import contracts as ct
 from tessera.operators import features as ft
 from tessera.operators import repricing as rp
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources import store
 from tessera.sources.tables import read_table
 
@@ -118,6 +118,12 @@ def churn_vs_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.churn_vs_rest(valid_contracts(spark, tables_dir))
 
 
+def band_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bands month by month, written as a table."""
+    versions = cut_lineage(contract_history(spark, tables_dir), "contract-versions")
+    return cut_lineage(rp.band_trend(versions, ct.validate_contracts(versions)[0]), "band-trend")
+
+
 def retention_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.retention_roi(valid_contracts(spark, tables_dir))
 

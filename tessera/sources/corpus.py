@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_text_udf
+from tessera.session import cut_lineage
 
 DEFAULT_FOLDER = "corpus/"
 CHUNK_SIZE = 500
 CHUNK_OVERLAP = 100
 
+#: Paths with several versions that are sent to every task at most.
+SENT_PATHS = 1_000_000
+
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Read a folder of files (recursively) into the file-table shape.
@@ -48,12 +52,17 @@ def _latest(listing: DataFrame) -> DataFrame:
 def latest_files(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
     """The latest version of every selected path, with all its columns.
 
-    The versions are compared without their content; the files themselves are then read where they
-    lie and only filtered by the list of winners.
+    Only paths that were landed more than once need a look: their last versions are found without the
+    files' content and sent to the files, which stay where they lie. When there are too many such
+    paths to send, Spark decides how to join them.
     """
     selected = _selected(files, folder)
-    version = ["path", "modification_time", "file_id"]
-    return selected.join(_latest(selected.select(version)), version, "left_semi").select(files.columns)
+    version = F.struct("modification_time", "file_id")
+    again = cut_lineage(selected.groupBy("path").agg(F.max(version).alias("last"), F.count("*").alias("n"))
+                        .where("n > 1").select(F.col("path").alias("again"), "last"), "landed-again")
+    if again.count() <= SENT_PATHS:
+        again = F.broadcast(again)
+    return selected.join(again, (F.col("path") == F.col("again")) & (version < F.col("last")), "left_anti")
 
 
 def scan_files(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
