@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.formatting import fill_template
-from tessera.functions.generators import DEFAULT_GENERATOR
+from tessera.functions.generators import DEFAULT_GENERATOR, check_credentials
 from tessera.functions.text import WHITESPACE_CLASS, is_blank, nfc_casefold, strip_ws
-from tessera.functions.vectors import has_dimension
+from tessera.functions.vectors import has_dimension, is_zero_vector
 from tessera.operators.context import QA_TEMPLATE, context_and_sources
 from tessera.operators.generation import answered
 from tessera.operators.retrieval import DEFAULT_K, EXPECTED_DIM, knn_join, usable_questions
+from tessera.sources import store
+from tessera.sources.index_store import read_index_meta
 
 MAX_QUESTION_CHARS = 2000
 
@@ -49,26 +51,45 @@ def frequent_questions(questions: DataFrame, min_count: int = 2) -> DataFrame:
     return g.filter(F.col("n_asked") >= min_count)
 
 
+def answer_hits(questions: DataFrame, hits: DataFrame, template: str = QA_TEMPLATE, generator=DEFAULT_GENERATOR,
+                store_root: str | None = None) -> DataFrame:
+    """Cite, prompt and answer every question from hits found before; one row per query_id, none lost.
+
+    Questions without hits get an empty context and still an answer; blank questions get status
+    'no_question' and no prompt. Generator failures leave the answer null with status 'failed'.
+    """
+    base = questions.select("query_id", "question").join(context_and_sources(hits), "query_id", "left")
+    context, none = F.coalesce("context", F.lit("")), F.array().cast("array<string>")
+    blank = is_blank("question")
+    rows = base.select("query_id", F.coalesce("n_hits", F.lit(0)).cast("int").alias("n_hits"), context.alias("context"),
+                       F.coalesce("hits", none).alias("hits"), F.coalesce("sources", none).alias("sources"),
+                       F.when(~blank, fill_template(template, {"context": context, "question": F.col("question")})).alias("prompt"),
+                       "passages")
+    status = (F.when(F.col("prompt").isNull(), "no_question").when(F.col("answer").isNull(), "failed").otherwise("answered"))
+    return answered(rows, generator, store_root).select(
+        "query_id", "n_hits", "context", "hits", "sources", "prompt", "answer", status.alias("status"))
+
+
 def answer_questions(questions: DataFrame, index: DataFrame, k: int = DEFAULT_K, template: str = QA_TEMPLATE,
                      generator=DEFAULT_GENERATOR, store_root: str | None = None) -> DataFrame:
-    """Retrieve, cite, prompt and answer every question; one row per query_id, none lost.
+    """Retrieve once per question with its own vector, then answer as :func:`answer_hits` does."""
+    check_credentials(questions.sparkSession, generator)
+    hits = knn_join(usable_questions(questions), index, k)
+    return answer_hits(questions, hits, template, generator, store_root).drop("hits")
+
+
+def answer_from_index(questions: DataFrame, root: str, embedder, k: int = DEFAULT_K, template: str = QA_TEMPLATE,
+                      generator=DEFAULT_GENERATOR, store_root: str | None = None) -> DataFrame:
+    """Answer question texts from an index built by :func:`tessera.sources.index_store.build_index`.
 
-    Retrieval runs once per question. Questions with no usable vector get no hits, an empty
-    context and still an answer; blank questions get status 'no_question' and no prompt.
-    Generator failures leave the answer null with status 'failed'.
+    The questions are embedded here, so an index that another model made is refused. Blank questions and
+    those without a word that the model knows get no hits.
     """
-    hits = knn_join(usable_questions(questions), index, k)
-    cs = context_and_sources(hits)
-    base = questions.select("query_id", "question").join(cs, "query_id", "left")
-    context = F.coalesce(F.col("context"), F.lit(""))
-    blank = is_blank("question")
-    prompt = F.when(~blank, fill_template(template, {"context": context, "question": F.col("question")}))
-    rows = base.select("query_id", F.coalesce(F.col("n_hits"), F.lit(0)).cast("int").alias("n_hits"),
-                       context.alias("context"),
-                       F.coalesce(F.col("sources"), F.array().cast("array<string>")).alias("sources"),
-                       prompt.alias("prompt"), "passages", blank.alias("_blank"))
-    out = answered(rows, generator, store_root)
-    status = (F.when(F.col("_blank"), F.lit("no_question"))
-              .when(F.col("answer").isNull(), F.lit("failed")).otherwise(F.lit("answered")))
-    return out.select(F.col("query_id").cast("long").alias("query_id"), "n_hits", "context", "sources", "prompt",
-                      F.when(~F.col("_blank"), F.col("answer")).alias("answer"), status.alias("status"))
+    spark = questions.sparkSession
+    check_credentials(spark, generator)
+    if read_index_meta(spark, root) != (embedder.name, embedder.dim):
+        raise ValueError(f"the index at {root} was made by {read_index_meta(spark, root)}, not by {embedder.name}")
+    asked = embedder.embed(questions.where(~is_blank("question")).select("query_id", "question"), "question", "q_embedding")
+    index = store.read(spark, root).where(~is_zero_vector("embedding"))
+    hits = knn_join(asked.where(~is_zero_vector("q_embedding")), index, k)
+    return answer_hits(questions, hits, template, generator, store_root)

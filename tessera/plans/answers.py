@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.generators import DEFAULT_GENERATOR
+from tessera.functions.embedders import DEFAULT_EMBEDDER
+from tessera.functions.generators import DEFAULT_GENERATOR, check_credentials
 from tessera.operators import questions as qs
 from tessera.operators.context import context_and_sources, qa_prompt
 from tessera.operators.generation import answered
 from tessera.plans.documents import _searchable, hits
-from tessera.session import cut_lineage, work_path
+from tessera.session import cut_lineage, fresh_work_path, work_path
 from tessera.sources import store
+from tessera.sources.corpus import read_landed_files
+from tessera.sources.index_store import build_index
 from tessera.sources.tables import read_table
 
 
@@ -46,3 +49,16 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = qs.answer_questions(read_table(spark, tables_dir, "questions"), _searchable(spark, tables_dir),
                                  store_root=answer_store(spark))
     return store.commit(result, work_path(spark, "tables", "answers"))
+
+
+def answer_from_folder(spark: SparkSession, folder: str, questions: DataFrame, embedder=DEFAULT_EMBEDDER,
+                       generator=DEFAULT_GENERATOR) -> DataFrame:
+    """From a folder of documents to cited answers: index the files, retrieve with the same model, answer.
+
+    The index, with its model and a report of unreadable files, and the answers are written to the work folder.
+    """
+    check_credentials(spark, generator)
+    root = fresh_work_path(spark, "folder-index")
+    build_index(read_landed_files(spark, folder), root, embedder)
+    answers = qs.answer_from_index(questions, root, embedder, generator=generator, store_root=answer_store(spark))
+    return cut_lineage(answers.select("query_id", "n_hits", "hits", "sources", "answer", "status"), "folder-answers")

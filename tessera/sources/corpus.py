@@ -8,11 +8,16 @@ as JVM expressions, and only the chunk splitter is a (vectorised) Python UDF.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pandas as pd
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_text_udf
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, file_system
 
 DEFAULT_FOLDER = "corpus/"
 CHUNK_SIZE = 500
@@ -22,16 +27,36 @@ CHUNK_OVERLAP = 100
 SENT_PATHS = 1_000_000
 
 
-def read_landed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Read a folder of files (recursively) into the file-table shape.
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below a folder as a file table, paths relative to the folder.
 
-    ``file_id`` is a stable hash of path and modification time, so a re-uploaded file gets a
-    new id while an untouched one keeps its id across runs.
+    Spark's ``binaryFile`` source leaves out empty files and names that start with '_' or '.'; the listing of
+    the folder names those, and tasks read them one by one. ``file_id`` is a hash of path and
+    modification time, so only a file that is landed again gets a new one.
     """
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", glob).load(folder))
-    return raw.select(F.xxhash64("path", "modificationTime").alias("file_id"), "path",
-                      F.col("modificationTime").alias("modification_time"), "length", "content")
+    fs, hadoop_path = file_system(spark, folder)
+    base = fs.makeQualified(hadoop_path).toString().rstrip("/")
+    uri = base.replace("file:", "file://", 1) if base.startswith("file:/") and not base.startswith("file://") else base
+    store, root = FileSystem.from_uri(quote(uri, safe=":/"))
+    listing = store.get_file_info(FileSelector(root, recursive=True))
+    skipped = [(f.path, f.path[len(root):].lstrip("/"), f.mtime, f.size) for f in listing if f.type == FileType.File
+               and (f.size == 0 or any(name[0] in "_." for name in f.path[len(root):].strip("/").split("/")))]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, _ = FileSystem.from_uri(quote(uri, safe=":/"))
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                with store.open_input_stream(row.at) as stream:
+                    yield pd.DataFrame({"path": [row.path], "modification_time": [row.modification_time], "length": [row.length],
+                                        "content": [stream.read()]})
+
+    columns = ["path", "modification_time", "length", "content"]
+    seen = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+            .select(F.expr(f"substring(path, {len(base) + 2})").alias("path"), F.col("modificationTime").alias("modification_time"),
+                    "length", "content"))
+    rest = (spark.createDataFrame(skipped, "at string, path string, modification_time timestamp, length long")
+            .mapInPandas(read, seen.schema))
+    return seen.union(rest).select(F.xxhash64("path", "modification_time").alias("file_id"), *columns)
 
 
 def _selected(files: DataFrame, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 
 from tessera.functions.embedders import HashedWordsEmbedder
+from tessera.operators.questions import answer_from_index
 from tessera.session import fresh_work_path
 from tessera.sources import store
-from tessera.sources.corpus import latest_files, scan_files
+from tessera.sources.corpus import latest_files, read_landed_files, scan_files
 from tessera.sources.index_store import build_index, reembed_index, refresh_index
 
 SCHEMA = "file_id long, path string, modification_time timestamp, length long, content binary"
@@ -73,3 +74,23 @@ def test_reembedding_keeps_usable_vectors(spark):
     assert once["d"]["embedding"] == [0.0] * 4 and once["b"]["indexed_at"] > day
     twice = {r["chunk_id"]: r["embedding"] for r in reembed_index(store.read(spark, root), root, model).collect()}
     assert twice == {key: r["embedding"] for key, r in once.items()}
+
+
+def test_folder_is_read_whole(spark, tmp_path):
+    files = {"corpus/a b é.pdf": b"one", "corpus/_x/y.pdf": b"two", "corpus/sub/_z#1.pdf": b"\xff", "corpus/empty.pdf": b""}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    got = {r["path"]: (bytes(r["content"]), r["length"]) for r in read_landed_files(spark, str(tmp_path)).collect()}
+    assert got == {name: (content, len(content)) for name, content in files.items()}
+
+
+def test_an_index_of_another_model_is_refused(spark):
+    root = fresh_work_path(spark, "index")
+    build_index(landed(spark, BEFORE), root, HashedWordsEmbedder(8))
+    questions = spark.createDataFrame([(1, "newer?"), (2, " ")], "query_id long, question string")
+    with pytest.raises(ValueError, match="hashed-words-8"):
+        answer_from_index(questions, root, HashedWordsEmbedder(4))
+    got = {r["query_id"]: r for r in answer_from_index(questions, root, HashedWordsEmbedder(8), k=1).collect()}
+    assert got[1]["hits"] == ["corpus/a/old.pdf|0|0"] and got[1]["answer"].startswith("newer")
+    assert (got[2]["hits"], got[2]["status"], got[2]["answer"]) == ([], "no_question", None)
