@@ -54,36 +54,28 @@ def category_codes(rows: DataFrame, features: tuple[str, ...] = CATEGORICAL_FEAT
                          F.col("n_rows").cast("long").alias("n_rows"))
 
 
-# Largest code table turned into literal lookup maps; beyond it the codes are joined instead.
-MAX_LITERAL_CODES = 10_000
-
-
-def code_lookup(codes: DataFrame) -> dict[str, dict[str, int]]:
-    """Collect a code table (one row per distinct category value, checked to be small)."""
-    n = codes.count()
-    if n > MAX_LITERAL_CODES:
-        raise ValueError(f"{n} category values is too many for a literal lookup")
-    out: dict[str, dict[str, int]] = {}
-    for r in codes.select("feature", "value", "code").collect():
-        out.setdefault(r["feature"], {})[r["value"]] = int(r["code"])
-    return out
-
-
-def encoded_column(feature: str, lookup: dict[str, dict[str, int]]) -> Column:
-    """A categorical feature as its code; an unseen value gets the number of known values."""
-    mapping = lookup.get(feature, {})
-    if not mapping:
-        return F.when(F.col(feature).isNotNull(), F.lit(0.0)).cast("double")
-    m = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(float(v)))])
-    return F.when(F.col(feature).isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(m[F.col(feature)], F.lit(float(len(mapping)))))
+def with_feature_vector(rows: DataFrame, codes: DataFrame, name: str, features: tuple[str, ...] = MODEL_FEATURES) -> DataFrame:
+    """``rows`` with the features as one array of doubles, categories as their codes.
+
+    A value without a code gets the number of its feature's known values, a null stays null. Each code
+    table is joined, so a feature may have any number of values.
+    """
+    known = {r["feature"]: r["n"] for r in codes.groupBy("feature").agg(F.count("*").alias("n")).collect()}
+    coded, vector = rows, []
+    for i, f in enumerate(features):
+        if f in CATEGORICAL_FEATURES:
+            own = codes.where(F.col("feature") == f).select(F.col("value").alias(f"_value{i}"), F.col("code").alias(f"_code{i}"))
+            coded = coded.join(own, F.col(f) == F.col(f"_value{i}"), "left")
+            vector.append(F.when(F.col(f).isNotNull(), F.coalesce(f"_code{i}", F.lit(known.get(f, 0)))).cast("double"))
+        else:
+            vector.append(F.col(f).cast("double"))
+    return coded.select(*rows.columns, F.array(*vector).alias(name))
 
 
 def encode_features(rows: DataFrame, codes: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) -> DataFrame:
     """contract_id, the features as one array of doubles (categories as codes), and the label."""
-    lookup = code_lookup(codes)
-    cols = [encoded_column(f, lookup) if f in CATEGORICAL_FEATURES else F.col(f).cast("double") for f in features]
-    return rows.select("contract_id", F.array(*cols).alias("features"), F.col(TARGET).cast("double").alias("label"))
+    return with_feature_vector(rows, codes, "features", features).select(
+        "contract_id", "features", F.col(TARGET).cast("double").alias("label"))
 
 
 def split_fraction(key: str | Column, seed: int = SEED) -> Column:

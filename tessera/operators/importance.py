@@ -41,7 +41,7 @@ def prediction_change_importance(nodes: DataFrame, features=MODEL_FEATURES) -> D
                                       F.explode(F.array("left_node", "right_node")).alias("child")).filter(
         F.col("child").isNotNull())
     pairs, frontier = leaves, leaves
-    for _ in range(256):
+    while True:
         step = (frontier.join(edges, (F.col("tree_id") == F.col("et")) & (F.col("anc") == F.col("child")))
                 .select("tree_id", F.col("parent").alias("anc"), "cover", "value")).cache()
         if step.isEmpty():

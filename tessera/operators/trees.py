@@ -25,11 +25,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # Largest node table loaded as a model.
 MAX_NODES = 1_000_000
 
-# Gauss-Legendre nodes and weights on [0, 1]; 8 points integrate polynomials up to degree 15
-# exactly, i.e. paths with up to 16 distinct features.
-_GL_X, _GL_W = np.polynomial.legendre.leggauss(8)
-GL_T = (_GL_X + 1.0) / 2.0
-GL_W = _GL_W / 2.0
 
 
 @dataclass
@@ -122,20 +117,9 @@ def prediction_expr(ens: Ensemble, cols: dict[str, Column] | None = None) -> Col
     return total if total is not None else F.lit(0.0)
 
 
-# Ensembles up to this many nodes are compiled into one expression; larger ones are scored by
-# the NumPy kernel, since a very deep expression tree overwhelms code generation.
-MAX_EXPRESSION_NODES = 2_000
-
-
-def n_nodes(ens: Ensemble) -> int:
-    return sum(len(t.nodes) for t in ens.trees)
-
-
 def predict(rows: DataFrame, ens: Ensemble, key: str = "contract_id", features: list[str] | None = None,
             keep: tuple[str, ...] = ()) -> DataFrame:
     """``key``, the ``keep`` columns and the ensemble's ``prediction`` for every row."""
-    if n_nodes(ens) <= MAX_EXPRESSION_NODES:
-        return rows.select(key, *keep, prediction_expr(ens).alias("prediction"))
     feats = features or sorted(ens.split_features)
     return predict_kernel(rows, ens, feats, key, keep)
 
@@ -208,6 +192,11 @@ class Compiled:
                     stack.append((child, path + [(nid, left, ratio)]))
             root_cover = t.nodes[0].cover if 0 in t.nodes else 0.0
             self.trees.append((float(t.weight), splits, leaves, root_cover))
+        # Gauss-Legendre points on [0, 1]: n of them integrate polynomials up to degree 2n - 1 exactly, and a
+        # path with d distinct features needs degree d - 1
+        longest = max((len({splits[nid][0] for nid, _, _ in path}) for _, splits, leaves, _ in self.trees for _, path, _ in leaves), default=0)
+        points, weights = np.polynomial.legendre.leggauss(max(1, (longest + 1) // 2))
+        self.points, self.point_weights = (points + 1.0) / 2.0, weights / 2.0
 
     def _encode_arrow(self, f: str, col) -> tuple[np.ndarray, np.ndarray]:
         import pyarrow.compute as pc
@@ -304,14 +293,14 @@ class Compiled:
                 order = list(feats)
                 o_mat = np.stack([feats[f][0].astype(np.float64) for f in order])          # (d, m)
                 z = np.array([feats[f][1] for f in order], dtype=np.float64)                # (d,)
-                factors = z[:, None, None] + GL_T[None, :, None] * (o_mat - z[:, None])[:, None, :]  # (d, t, m)
+                factors = z[:, None, None] + self.points[None, :, None] * (o_mat - z[:, None])[:, None, :]  # (d, t, m)
                 d = len(order)
                 for a, f in enumerate(order):
                     if d == 1:
-                        prod = np.ones((len(GL_T), m))
+                        prod = np.ones((len(self.points), m))
                     else:
                         prod = np.prod(np.delete(factors, a, axis=0), axis=0)
-                    integral = GL_W @ prod                                                   # (m,)
+                    integral = self.point_weights @ prod                                     # (m,)
                     phi[:, f] += weight * value * (o_mat[a] - z[a]) * integral
         return phi
 

@@ -16,7 +16,7 @@ from tessera.operators import features as ft
 from tessera.operators import importance as im
 from tessera.operators import trees as tr
 from tessera.plans.portfolio import modelling_rows, valid_contracts
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources import store
 from tessera.sources.tables import read_table
 
@@ -29,10 +29,7 @@ def _ensemble(spark: SparkSession, tables_dir: str) -> tr.Ensemble:
 
 def shap_for(rows: DataFrame, ens: tr.Ensemble, codes_from: DataFrame | None = None) -> DataFrame:
     """SHAP values of ``rows`` with their label, encoded feature values and categories."""
-    lookup = ft.code_lookup(ft.category_codes(codes_from if codes_from is not None else rows))
-    enc = [ft.encoded_column(f, lookup) if f in ft.CATEGORICAL_FEATURES else F.col(f).cast("double")
-           for f in ft.MODEL_FEATURES]
-    rows = rows.withColumn("x", F.array(*enc))
+    rows = ft.with_feature_vector(rows, ft.category_codes(codes_from if codes_from is not None else rows), "x")
     return tr.shap_values(rows, ens, list(ft.MODEL_FEATURES), extra=("ct", "x", *ft.CATEGORICAL_FEATURES))
 
 
@@ -42,20 +39,13 @@ def shap_table(spark: SparkSession, tables_dir: str, ens: tr.Ensemble | None = N
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prediction for every valid contract, labelled or not, as one compiled expression."""
+    """Prediction for every valid contract, labelled or not."""
     derived = ft.derive_features(valid_contracts(spark, tables_dir))
     return tr.predict(derived, _ensemble(spark, tables_dir))
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    preds = predict(spark, tables_dir)
-    labelled = modelling_rows(spark, tables_dir).select("contract_id", "ct")
-    j = preds.join(labelled, "contract_id")
-    err = F.col("ct") - F.col("prediction")
-    m = j.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
-              F.var_pop("ct").alias("var"))
-    return m.select("n", "mae", F.sqrt("mse").alias("rmse"),
-                    F.when(F.col("var") > 0, 1.0 - F.col("mse") / F.col("var")).alias("r2"))
+    return _metrics(tr.predict(modelling_rows(spark, tables_dir), _ensemble(spark, tables_dir), keep=("ct",)))
 
 
 def prediction_change_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +69,7 @@ def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _combined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sv = shap_table(spark, tables_dir)
+    sv = cut_lineage(shap_table(spark, tables_dir), "shap")
     return im.combine_importances(native=prediction_change_importance(spark, tables_dir),
                                   loss_change=im.loss_change_importance(sv),
                                   shap=im.shap_importance(sv))
@@ -131,7 +121,7 @@ def robust_scale_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dependence(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
-    sv = shap_table(spark, tables_dir)
+    sv = cut_lineage(shap_table(spark, tables_dir), "shap")
     return ex.shap_dependence(ex.shap_long(sv), ex.top_features(im.shap_importance(sv), n))
 
 
@@ -152,7 +142,7 @@ def shap_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shap_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sv = shap_table(spark, tables_dir)
+    sv = cut_lineage(shap_table(spark, tables_dir), "shap")
     top2 = [r["feature"] for r in ex.top_features(im.shap_importance(sv), 2).orderBy("position").collect()]
     return ex.shap_pair(sv, top2)
 
