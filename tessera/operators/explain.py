@@ -40,6 +40,22 @@ def _scaled(long: DataFrame, bounds: DataFrame) -> DataFrame:
     return j.select("contract_id", "feature", "value", "shap", scaled.alias("scaled"))
 
 
+def main_drivers(sv: DataFrame, labels: DataFrame, n: int = 3, features=MODEL_FEATURES) -> DataFrame:
+    """The ``n`` features that raise each contract's prediction most, with their value and label.
+
+    ``sv`` has contract_id, shap, prediction and the features themselves. SHAP values count to nine
+    decimals, so that noise neither makes a driver nor breaks a tie; equal ones are ordered by name.
+    """
+    rounded = lambda i: F.round(F.col("shap")[i], 9)
+    values = F.array(*(F.struct((-rounded(i)).alias("order"), F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"),
+                                F.col("shap")[i].alias("shap")) for i, f in enumerate(features)))
+    best = F.slice(F.sort_array(F.filter(values, lambda d: d["order"] < 0)), 1, n)
+    found = sv.select("contract_id", "prediction", F.posexplode(best).alias("place", "driver"))
+    return found.select("contract_id", (F.col("place") + 1).alias("position"), "driver.feature", "driver.value", "driver.shap", "prediction").join(
+        F.broadcast(labels.select("feature", "label", "note")), "feature").select(
+        "contract_id", "position", "feature", "label", "note", "value", "shap", "prediction")
+
+
 def robust_scale(long: DataFrame) -> DataFrame:
     """Value scaled between the feature's 2nd and 98th percentiles (exact, linear) and clipped to [0, 1].
 

@@ -91,7 +91,7 @@ def _stack(one_row: DataFrame, features, name: str) -> DataFrame:
 
 
 def permutation_importance(rows: DataFrame, ens: tr.Ensemble, features=MODEL_FEATURES, label: str = TARGET,
-                           repeats: int = 15, seed: int = SEED, bucket_rows: int = 100_000) -> DataFrame:
+                           repeats: int = 15, seed: int = SEED, bucket_rows: int = 5_000) -> DataFrame:
     """Mean and population spread of the R-squared drop when a feature's column is permuted.
 
     The drop is the rise in squared error over the label's total sum of squares; it is null when the label

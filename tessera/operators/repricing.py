@@ -165,6 +165,28 @@ def churn_vs_rest(contracts: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
                     F.when(n_rest > 0, k_rest / n_rest).alias("churn_rest"))
 
 
+SEGMENT_COLUMNS = ("age_band", "canal", "formule", "usage", "zone_geo")
+
+
+def segments_above_target(contracts: DataFrame, target=DEFAULT_TARGET) -> DataFrame:
+    """Every customer segment whose premium-weighted ratio is above the target, and what capping it costs.
+
+    A segment fixes any of five-year age band, channel, cover, use and area, and takes in all values of the
+    others, which are null in its row. All of them come from one aggregate, which adds up map-side.
+    """
+    first_age = (F.floor((F.col("age_conducteur") - 1) / 5) * 5 + 1).cast("int")
+    rows = priced(contracts).withColumn("age_band", F.concat_ws("-", first_age.cast("string"), (first_age + 4).cast("string")))
+    ptf = F.sum(F.col("prime_an") * F.col("ct4")).cast("decimal(22,6)")
+    sums = rows.cube(*SEGMENT_COLUMNS).agg(F.count("*").alias("n_contracts"), F.sum("prime_an").cast("decimal(18,2)").alias("sum_prime_an"),
+                                           ptf.alias("sum_prime_ptf"))
+    whole = F.max("sum_prime_ptf").over(Window.partitionBy())  # the segment that fixes nothing
+    loss = (F.col("sum_prime_ptf") - F.col("sum_prime_an") * _target_lit(target)).cast("decimal(22,6)")
+    return (sums.select("*", loss.alias("loss"), whole.alias("whole")).where("loss > 0").select(
+        *SEGMENT_COLUMNS, "n_contracts", "sum_prime_an", "sum_prime_ptf",
+        (F.col("sum_prime_ptf").cast("double") / F.col("sum_prime_an").cast("double")).alias("ct_segment"), "loss",
+        (F.col("loss").cast("double") / F.col("whole").cast("double") * 100).alias("loss_pct")))
+
+
 def _month_from(time: str) -> Column:
     """The first start of a month (UTC) at or after a time."""
     day = utc_day(time)

@@ -238,8 +238,8 @@ class Compiled:
         x = vals[:, fi]
         if cats is not None:
             present = np.isin(x.astype(np.int64), cats)
-        else:
-            present = x <= thr
+        else:  # a split without a condition sends every known value to the right
+            present = x <= thr if thr is not None else np.zeros(len(x), dtype=bool)
         return np.where(nulls[:, fi], bool(miss_left), present)
 
     def predict(self, vals: np.ndarray, nulls: np.ndarray, trees: list | None = None) -> np.ndarray:
@@ -345,7 +345,7 @@ def shap_values(rows: DataFrame, ens: Ensemble, features: list[str], key: str =
 
 
 def permuted_losses(rows: DataFrame, ens: Ensemble, features: list[str], label: str = "ct", key: str = "contract_id",
-                    repeats: int = 15, seed: int = 42, bucket_rows: int = 100_000) -> DataFrame:
+                    repeats: int = 15, seed: int = 42, bucket_rows: int = 5_000) -> DataFrame:
     """(repeat, feature, delta): the rise in the sum of squared errors when one feature is shuffled.
 
     One shuffle deals the rows into hash buckets of about ``bucket_rows``; within a bucket every repeat and

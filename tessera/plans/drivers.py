@@ -15,7 +15,7 @@ from tessera.operators import explain as ex
 from tessera.operators import features as ft
 from tessera.operators import importance as im
 from tessera.operators import trees as tr
-from tessera.plans.portfolio import modelling_rows, valid_contracts
+from tessera.plans.portfolio import current_portfolio, modelling_rows, valid_contracts
 from tessera.session import cut_lineage, work_path
 from tessera.sources import store
 from tessera.sources.tables import read_table
@@ -161,6 +161,13 @@ def score_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.commit(scored, work_path(spark, "tables", "scored_contracts"))
 
 
+def explain_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What raises the predicted ratio of each current contract most, written as a table."""
+    rows = ft.derive_features(current_portfolio(spark, tables_dir))
+    sv = tr.shap_values(rows, _ensemble(spark, tables_dir), list(ft.MODEL_FEATURES), extra=ft.MODEL_FEATURES)
+    return cut_lineage(ex.main_drivers(sv, attach_labels(spark, tables_dir)), "explanations")
+
+
 # --------------------------------------------------------------------------- fitted model
 
 def model_root(spark: SparkSession) -> str:

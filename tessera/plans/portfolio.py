@@ -142,6 +142,11 @@ def repricing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.commit(report, work_path(spark, "reports", "repricing"))
 
 
+def segments_above_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments of the current portfolio priced above the target, written as a table."""
+    return cut_lineage(rp.segments_above_target(current_portfolio(spark, tables_dir)), "segments")
+
+
 def retention_business_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     case = rp.retention_business_case(current_portfolio(spark, tables_dir))
     return store.commit(case, work_path(spark, "reports", "retention_business_case"))
@@ -237,6 +242,21 @@ SELECT contract_id,
 FROM j WHERE last_reset IN ('B', 'I') GROUP BY contract_id
 """
 
+SEGMENTS_ABOVE_TARGET_SQL = f"""
+WITH priced AS (
+  SELECT *, CAST(ct AS DECIMAL(6,4)) AS ct4,
+         ((age_conducteur - 1) // 5 * 5 + 1) || '-' || ((age_conducteur - 1) // 5 * 5 + 5) AS age_band
+  FROM ({_valid_sql(f"({CURRENT_CONTRACTS_SQL})")}) WHERE prime_an IS NOT NULL AND ct IS NOT NULL),
+segments AS (
+  SELECT age_band, canal, formule, usage, zone_geo, count(*) AS n_contracts, CAST(sum(prime_an) AS DECIMAL(18,2)) AS sum_prime_an,
+         CAST(sum(prime_an * ct4) AS DECIMAL(22,6)) AS sum_prime_ptf
+  FROM priced GROUP BY CUBE (age_band, canal, formule, usage, zone_geo))
+SELECT *, CAST(sum_prime_ptf AS DOUBLE) / CAST(sum_prime_an AS DOUBLE) AS ct_segment,
+       CAST(sum_prime_ptf - sum_prime_an * 1.25 AS DECIMAL(22,6)) AS loss,
+       CAST(sum_prime_ptf - sum_prime_an * 1.25 AS DOUBLE) / (SELECT CAST(sum(prime_an * ct4) AS DOUBLE) FROM priced) * 100 AS loss_pct
+FROM segments WHERE sum_prime_ptf > sum_prime_an * 1.25
+"""
+
 DERIVED_FEATURES_SQL = f"""WITH {_VALID_CTE}
 SELECT contract_id, age_conducteur, anciennete, majoration, zone_geo, puissance, freq_sinistre, nb_sinistres_3ans,
        nb_conducteurs, canal, formule, usage, CAST(age_conducteur * anciennete AS INTEGER) AS age_x_anciennete,

@@ -47,6 +47,15 @@ def test_measures_from_shap_values(shap):
     assert rows_of(ex.shap_dependence(ex.shap_long(shap, FEATURES), top), "contract_id")[2] == (3, "a", 1, 30.0, -0.9)
 
 
+def test_main_drivers(spark):
+    rows = [(1, 1.5, [0.2, -0.1, 0.2], "x", None, 3.0), (2, 1.0, [1e-12, 0.0, -1.0], "y", 1, 4.0), (3, 2.0, [0.1, 0.2, 0.3], "y", 1, 4.0)]
+    sv = spark.createDataFrame(rows, "contract_id long, prediction double, shap array<double>, b string, c int, a double")
+    labels = spark.createDataFrame([(f, f.upper(), "-") for f in "abc"], "feature string, label string, note string")
+    assert rows_of(ex.main_drivers(sv, labels, 2, ("b", "c", "a")), "contract_id", "position") == [
+        (1, 1, "a", "A", "-", "3.0", 0.2, 1.5), (1, 2, "b", "B", "-", "x", 0.2, 1.5),
+        (3, 1, "a", "A", "-", "4.0", 0.3, 2.0), (3, 2, "c", "C", "-", "1", 0.2, 2.0)]
+
+
 def test_combined_measures_and_their_ranking(spark):
     table = lambda rows: spark.createDataFrame(rows, "feature string, importance double")
     combined = im.combine_importances(FEATURES + ("c",), native=table([("a", 60.0), ("b", 40.0)]), shap=table([("a", 1.0), ("b", 1.0), ("c", 2.0)]))
