@@ -8,7 +8,6 @@ runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import cells as cl
 from tessera.operators import context as ctx
