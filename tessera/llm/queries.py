@@ -68,8 +68,8 @@ def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+    size = F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long")
+    return cut.select("doc.doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 

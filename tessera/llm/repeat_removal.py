@@ -5,11 +5,10 @@ strings have it at the same place, so it is enough to sort the suffixes that sta
 fourteen. A first pass finds the anchors that occur in two documents; only those move, each with the
 bytes around it that a string of that length can reach.
 
-In each group the suffixes are sorted, and their common prefixes form a tree of intervals: the suffixes
-of one interval at depth r agree on r bytes. An interval is split where its members are preceded by
-different bytes, so what is left is a repeated string together with all of its occurrences, not only
-with neighbours in the array. All but those in the first document are marked. The tree is read one depth
-at a time for all intervals at once.
+In each group the suffixes are sorted, and a stack turns their common prefixes into a tree of intervals: the
+suffixes of one interval agree on its depth in bytes. The bytes before them, sorted and scanned the same way, split
+an interval wherever its members extend differently to the left. What is left are the maximal repeats, each with
+all of its occurrences, not only with neighbours in the array. All but those in the first document are cut.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tessera.llm.batches import bound_batches
-from tessera.llm.line_dedup import text_tag
+from tessera.llm.bitmaps import collect_bitmap, filter_batch, may_contain
 from tessera.llm.text_arrays import TextSlice, range_hashes, text_slices
 from tessera.session import cut_lineage
 
@@ -67,9 +66,10 @@ def _middle(hashes: np.ndarray, bits: int) -> np.ndarray:
     return ((hashes << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _anchor_hashes(length: int, bits: int):
+def _anchor_hashes(length: int, bits: int, firsts):
     """(bucket, hashes): anchor hashes of a few slices; twice where two of their documents have them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (filter_batch(batch, firsts.value, "mark") for batch in batches)
         for texts in (some for batch in batches for some in batched(text_slices(batch.column("text"), SLICE_BYTES), SLICES)):
             hashes, docs = [], []
             for text in texts:
@@ -103,7 +103,32 @@ def _repeated_bits(filter_bits: int):
 FIELDS = {"hash": np.uint64, "id": np.int64, "tag": np.int64, "position": np.uint32, "before": np.uint8, "after": np.uint8}
 
 
-def _contexts(length: int, bits: int, wanted):
+def _packed(rows: dict[str, np.ndarray]) -> bytes:
+    return pa.compress(b"".join(np.ascontiguousarray(rows[n]).astype(k).tobytes() for n, k in [*FIELDS.items(), ("bytes", np.uint8)]),
+                       codec="zstd", asbytes=True)
+
+
+def _unpacked(data: list[bytes], counts: list[int], reach: int) -> dict[str, np.ndarray]:
+    """The rows of several packed parts together."""
+    widths = {**{n: np.dtype(k).itemsize for n, k in FIELDS.items()}, "bytes": 2 * reach}
+    edges = np.cumsum([0, *widths.values()])
+    parts = [memoryview(pa.decompress(d, n * int(edges[-1]), codec="zstd", asbytes=True)) for d, n in zip(data, counts)]
+    joined = {name: b"".join(p[n * low:n * high] for p, n in zip(parts, counts)) for name, low, high in zip(widths, edges, edges[1:])}
+    rows = {name: np.frombuffer(joined[name], kind) for name, kind in FIELDS.items()}
+    return rows | {"bytes": np.frombuffer(joined["bytes"], np.uint8).reshape(-1, 2 * reach)}
+
+
+def _surroundings(text: TextSlice, position: np.ndarray, before: np.ndarray, after: np.ndarray, reach: int) -> np.ndarray:
+    """The ``reach`` bytes before each anchor, nearest first, and those behind it; zero beyond the text."""
+    padded = np.concatenate([np.zeros(reach, np.uint8), text.data, np.zeros(GRAM + reach, np.uint8)])
+    stretch = np.lib.stride_tricks.sliding_window_view(padded, reach)
+    column = np.arange(reach)
+    left = np.where(column < before[:, None], stretch[position][:, ::-1], 0)
+    right = np.where(column < after[:, None] - GRAM, stretch[position + reach + GRAM], 0)
+    return np.concatenate([left, right], axis=1).astype(np.uint8)
+
+
+def _contexts(length: int, bits: int, wanted, firsts):
     """Per bucket, the anchors that may repeat with the bytes around them, as packed arrays.
 
     Of equal surroundings in a few slices only the first document's travel. The others are wholly repeated;
@@ -114,9 +139,10 @@ def _contexts(length: int, bits: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_ = wanted.value
         size = int(np.log2(len(filter_) * 8 >> bits))
+        batches = (filter_batch(batch, firsts.value, "mark") for batch in batches)
         for batch, texts in ((batch, some) for batch in batches for some in batched(text_slices(batch.column("text"), SLICE_BYTES), SLICES)):
             rows: dict[str, list] = {name: [] for name in [*FIELDS, "bytes", "same"]}
-            ids = batch.column("id").to_numpy()
+            ids, tags = batch.column("id").to_numpy(), batch.column("tag").to_numpy()
             for text in texts:
                 position, hashes = anchors(text, length)
                 bit = ((hashes >> np.uint64(64 - bits)).astype(np.int64) << size) + (_middle(hashes, bits) >> np.uint32(32 - size))
@@ -125,14 +151,9 @@ def _contexts(length: int, bits: int, wanted):
                 doc = np.searchsorted(text.offsets, position, side="right") - 1
                 before = np.minimum(position - text.offsets[doc], reach)
                 after = np.minimum(text.offsets[doc + 1] - position, length)
-                padded = np.concatenate([np.zeros(reach, np.uint8), text.data, np.zeros(length, np.uint8)])
-                around = np.lib.stride_tricks.sliding_window_view(padded, reach + length)[position]
-                column = np.arange(reach + length)
-                around = np.where((column >= reach - before[:, None]) & (column < reach + after[:, None]), around, 0)
-                tags = range_hashes(text, text.offsets[:-1], text.offsets[1:]).view(np.int64)
                 same = range_hashes(text, position - before, position + after)
-                for name, value in zip(rows, (hashes, ids[doc + text.first], tags[doc], position - text.offsets[doc],
-                                              before, after, around.astype(np.uint8), same + before.astype(np.uint64))):
+                for name, value in zip(rows, (hashes, ids[doc + text.first], tags[doc + text.first], position - text.offsets[doc], before,
+                                              after, _surroundings(text, position, before, after, reach), same + before.astype(np.uint64))):
                     rows[name].append(value)
             all_ = {name: np.concatenate(parts) for name, parts in rows.items() if parts}
             if not all_ or not len(all_["hash"]):
@@ -140,72 +161,113 @@ def _contexts(length: int, bits: int, wanted):
             order = np.lexsort((all_["id"], all_["same"], all_["hash"]))
             all_ = {name: values[order] for name, values in all_.items()}
             fresh = np.concatenate([[True], (all_["hash"][1:] != all_["hash"][:-1]) | (all_["same"][1:] != all_["same"][:-1])])
-            group = np.cumsum(fresh) - 1
-            later = all_["id"] > all_["id"][np.flatnonzero(fresh)][group]
-            out: dict[str, list] = {name: [] for name in ["bucket", *FIELDS, "bytes", "done"]}
+            later = all_["id"] > all_["id"][np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+            out: dict[str, list] = {name: [] for name in ["bucket", "n", "anchors", "done"]}
             for bucket, part in _by_bucket(all_["hash"], bits):
-                move, done = ~later[part], later[part]
+                done = {name: values[part][later[part]] for name, values in all_.items()}
+                span = (done["position"] - done["before"]) << 8 | (done["before"] + done["after"])
                 out["bucket"].append(bucket)
-                for name, kind in FIELDS.items():
-                    out[name].append(all_[name][part][move].astype(kind).tobytes())
-                out["bytes"].append(pa.compress(all_["bytes"][part][move].tobytes(), codec="zstd", asbytes=True))
-                start = all_["position"][part][done] - all_["before"][part][done]
-                span = start << 8 | (all_["before"][part][done].astype(np.int64) + all_["after"][part][done])
-                out["done"].append(np.stack([all_["id"][part][done], all_["tag"][part][done], span]).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out["bucket"], pa.int32()),
-                                              *[pa.array(out[n], pa.binary()) for n in list(out)[1:]]], list(out))
+                out["n"].append(int((~later[part]).sum()))
+                out["anchors"].append(_packed({name: values[part][~later[part]] for name, values in all_.items()}))
+                out["done"].append(np.stack([done["id"], done["tag"], span]).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(out["bucket"], pa.int32()), pa.array(out["n"], pa.int32()),
+                                              pa.array(out["anchors"], pa.binary()), pa.array(out["done"], pa.binary())], list(out))
             rows = all_ = out = None
             pa.default_memory_pool().release_unused()
     return run
 
 
-def _sorted_prefixes(keys: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order of the rows of ``data`` within equal ``keys``, and each one's common prefix with the one before."""
+def _order(data: np.ndarray, limit: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Rows sorted by ``keys``, then by their first ``limit`` bytes; an end comes before any byte."""
     padded = np.zeros((len(data), -(-data.shape[1] // 8) * 8), np.uint8)
     padded[:, :data.shape[1]] = data
-    order = np.lexsort([*padded.view(">u8").astype(np.uint64).T[::-1], keys])
-    rows = data[order]
-    differs = np.ones((len(rows), data.shape[1] + 1), bool)
-    differs[1:, :-1] = rows[1:] != rows[:-1]
+    return np.lexsort([limit, *padded.view(">u8").astype(np.uint64).T[::-1], *keys])
+
+
+def _common(data: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """How many bytes each row shares with the one before, within the limits of both; -1 for the first."""
+    differs = np.ones((len(data), data.shape[1] + 1), bool)
+    differs[1:, :-1] = data[1:] != data[:-1]
     common = differs.argmax(axis=1)
-    common[np.flatnonzero(keys[order][1:] != keys[order][:-1]) + 1] = -1
+    common[1:] = np.minimum(common[1:], np.minimum(limit[1:], limit[:-1]))
     common[:1] = -1
-    return order, common
+    return common
 
 
-def _repeats(length: int):
-    """(id, tag, span) of each repeated stretch around the anchors of one bucket; span is start * 256 + size."""
+def intervals(common: np.ndarray, least: int) -> np.ndarray:
+    """(depth, begin, end) of each maximal stretch of sorted rows that share ``depth`` bytes, ``least`` or more.
+
+    ``common`` is what each row shares with the one before. Open intervals wait on a stack; one closes where
+    the common prefix gets shorter than it.
+    """
+    deep = common >= least
+    places = np.flatnonzero(deep | np.concatenate([[False], deep[:-1]]))
+    found, stack = [], []
+    for place, depth in zip([*places.tolist(), len(common)], [*common[places].tolist(), -1]):
+        begin = place - 1
+        while stack and stack[-1][0] > depth:
+            above, begin = stack.pop()
+            found.append((above, begin, place))
+        if depth >= least and not (stack and stack[-1][0] == depth):
+            stack.append((depth, begin))
+    return np.array(found, np.int64).reshape(-1, 3)
+
+
+def _by_depth(common: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(depth, interval, place) of all rows in intervals, one depth at a time; there they do not overlap."""
+    found = intervals(common, least)
+    for depth in np.unique(found[:, 0]):
+        _, begin, end = found[found[:, 0] == depth].T
+        size = end - begin
+        yield int(depth), np.repeat(np.arange(len(size)), size), np.arange(size.sum()) + np.repeat(end - np.cumsum(size), size)
+
+
+def _starts(group: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])[:len(group)])
+
+
+def maximal_repeats(rows: dict[str, np.ndarray], length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(back, ahead, group, row): strings of ``length`` bytes or more around equal anchors, with all occurrences.
+
+    A string reaches from ``back`` bytes before the anchor to ``ahead`` bytes from its start on. Its occurrences
+    are the rows of one group; they are neither all preceded nor all followed by the same byte, as far as
+    the surroundings reach.
+    """
     reach = length - GRAM
+    left, right = rows["bytes"][:, :reach], rows["bytes"][:, reach:]
+    before, after = rows["before"].astype(np.int64), rows["after"].astype(np.int64)
+    suffixes = _order(right, after, rows["hash"])
+    common = _common(right[suffixes], after[suffixes] - GRAM) + GRAM
+    common[_starts(rows["hash"][suffixes])] = -1
+    rank = np.empty(len(before), np.int64)
+    rank[_order(left, before)] = np.arange(len(before))
+    for ahead, interval, place in _by_depth(common, GRAM):
+        own, branch = suffixes[place], np.cumsum(common <= ahead)[place]
+        order = np.argsort(interval * len(rank) + rank[own])
+        own, branch, interval = own[order], branch[order], interval[order]
+        extension = _common(left[own], before[own])
+        extension[_starts(interval)] = -1
+        for back, group, member in _by_depth(extension, length - ahead):
+            start = _starts(group)
+            diverse = np.minimum.reduceat(branch[member], start) != np.maximum.reduceat(branch[member], start)
+            yield back, ahead, group[diverse[group]], own[member[diverse[group]]]
 
+
+def _repeats(length: int):
+    """(id, tag, span) of each repeated stretch around the anchors of one bucket; span is start * 256 + size."""
     def run(table: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        hashes, ids, tags, position, before, after = (join(n, k) for n, k in FIELDS.items())
-        position = position.astype(np.int64)
-        around = b"".join(pa.decompress(data, len(rows) * (reach + length), codec="zstd", asbytes=True)
-                          for data, rows in zip(table.column("bytes").to_pylist(), table.column("before").to_pylist()))
-        around = np.frombuffer(around, np.uint8).reshape(-1, reach + length)
-        suffixes, suffix_common = _sorted_prefixes(hashes, around[:, reach:])
-        prefixes, prefix_common = _sorted_prefixes(hashes, around[:, :reach][:, ::-1])
-        marked = np.zeros((len(ids), reach + 3), bool)
-        interval, left = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-        for back in range(reach + 1):
-            interval[suffixes] = np.cumsum(suffix_common < length - back)
-            left[prefixes] = np.cumsum(prefix_common < back)
-            rows = np.flatnonzero((before >= back) & (after >= length - back))
-            if not len(rows):
-                continue
-            string = interval[rows] << 32 | left[rows]
-            order = np.argsort(string)
-            rows, string = rows[order], string[order]
-            begin = np.concatenate([[True], string[1:] != string[:-1]])
-            first = np.minimum.reduceat(ids[rows], np.flatnonzero(begin))
-            marked[rows, back + 1] = ids[rows] > first[np.cumsum(begin) - 1]
-        row, low = np.nonzero(marked[:, 1:] & ~marked[:, :-1])
-        _, high = np.nonzero(marked[:, :-1] & ~marked[:, 1:])
-        high -= 1
-        spans = (position[row] - high) << 8 | (high - low + length)
+        rows = _unpacked(table.column("anchors").to_pylist(), table.column("n").to_pylist(), length - GRAM)
+        ids, back, ahead = rows["id"], np.zeros(len(rows["id"]), np.int64), np.zeros(len(rows["id"]), np.int64)
+        for before, after, group, own in maximal_repeats(rows, length):
+            if len(own):
+                start = _starts(group)
+                first = np.repeat(np.minimum.reduceat(ids[own], start), np.diff(start, append=len(own)))
+                later = own[ids[own] > first]
+                back[later], ahead[later] = np.maximum(back[later], before), np.maximum(ahead[later], after)
+        cut = ahead > 0
+        spans = (rows["position"][cut].astype(np.int64) - back[cut]) << 8 | (back[cut] + ahead[cut])
         done = [np.frombuffer(b, np.int64).reshape(3, -1) for b in table.column("done").to_pylist()]
-        return pa.table([np.concatenate([own, *[d[i] for d in done]]) for i, own in enumerate((ids[row], tags[row], spans))],
+        return pa.table([np.concatenate([own, *[d[i] for d in done]]) for i, own in enumerate((ids[cut], rows["tag"][cut], spans))],
                         names=["id", "tag", "span"])
     return run
 
@@ -236,13 +298,25 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def _fate(firsts, cut):
+    """Whether a document is ``whole``, a later copy of an equal text (``copy``), or has spans to look up (``cut``)."""
+    @F.arrow_udf(T.StringType())
+    def fate(marks: pa.Array) -> pa.Array:
+        marks = marks.to_numpy(zero_copy_only=False)
+        return pa.array(np.where(~may_contain(firsts.value, marks), "copy", np.where(may_contain(cut.value, marks), "cut", "whole")))
+    return fate
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
-                   filter_bits: int = 27) -> DataFrame:
-    """``docs`` with ``removed``, the byte ranges cut, and ``kept``, the remaining bytes.
+                   filter_bits: int = 28) -> DataFrame:
+    """(doc, removed, kept): each input row as a struct, the byte ranges cut, and the remaining bytes.
 
     A byte goes when a string of ``length`` bytes around it also starts in a document with a smaller
     ``key`` (an integer). Strings are judged on the input. Null texts are empty. Rows that share a key
-    do not affect each other; rows without a key come after all others. The filter of repeated anchors
+    do not affect each other; rows without a key come after all others. Columns of any name may be there.
+
+    Later copies of a whole text are settled by its hash and take no further part. Only texts that lose a
+    part are shuffled; the others stay where they are. The filter of repeated anchors
     has ``2 ** filter_bits`` bits at every input size: when it fills up, more anchors travel, and the
     result stays the same. A group holds each distinct surrounding of one anchor once per 4 MB of input.
     """
@@ -250,19 +324,27 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = max(4, min((parts - 1).bit_length() + 3, filter_bits - 15))  # eight groups a partition or more: a group is sorted in memory
-    rows = docs.select(F.coalesce(docs[key].cast("long"), F.lit((1 << 63) - 1)).alias("id"), docs[text].alias("text"))
-    hashes = rows.mapInArrow(_anchor_hashes(length, bits), "bucket int, hashes binary")
+    content = F.coalesce(docs[text], F.lit(""))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), content.alias("text"), F.xxhash64(content).alias("tag"),
+                       F.coalesce(docs[key].cast("long"), F.lit((1 << 63) - 1)).alias("id")).withColumn("mark", F.xxhash64("id", "tag"))
+    originals = rows.groupBy("tag", F.octet_length("text").alias("size")).agg(F.min("id").alias("id"))
+    firsts = spark.sparkContext.broadcast(collect_bitmap(originals, F.xxhash64("id", "tag"), 1 << 27))
+    texts = rows.select("id", "tag", "mark", "text")
+    hashes = texts.mapInArrow(_anchor_hashes(length, bits, firsts), "bucket int, hashes binary")
     filter_ = np.zeros((1 << bits, 1 << filter_bits - bits - 3), np.uint8)
-    for part in hashes.groupBy("bucket").applyInArrow(_repeated_bits(filter_bits - bits), "bucket int, bits binary").collect():
+    for part in hashes.groupBy("bucket").applyInArrow(_repeated_bits(filter_bits - bits), "bucket int, bits binary").toLocalIterator():
         filter_[part["bucket"]] = np.frombuffer(part["bits"], np.uint8)
     wanted = spark.sparkContext.broadcast(filter_.reshape(-1))
-    packed = ", ".join(f"{name} binary" for name in [*FIELDS, "bytes", "done"])
-    found = (rows.mapInArrow(_contexts(length, bits, wanted), f"bucket int, {packed}")
+    found = (texts.mapInArrow(_contexts(length, bits, wanted, firsts), "bucket int, n int, anchors binary, done binary")
              .groupBy("bucket").applyInArrow(_repeats(length), "id long, tag long, span long"))
     spans = cut_lineage(found.groupBy("id", "tag").agg(F.collect_list("span").alias("spans"))
-                        .select(F.col("id").alias("_id"), F.col("tag").alias("_tag"), merged_spans("spans").alias("removed")), "spans")
-    tagged = docs.withColumn("_own_tag", text_tag(docs[text]))
-    same = (F.coalesce(docs[key].cast("long"), F.lit((1 << 63) - 1)) == spans["_id"]) & (F.col("_own_tag") == spans["_tag"])
-    joined = tagged.join(spans, same, "left").drop("_id", "_tag", "_own_tag")
-    joined = joined.withColumn("removed", F.coalesce("removed", F.array().cast(spans.schema["removed"].dataType)))
-    return joined.withColumn("kept", without_spans(text, "removed"))
+                        .select("id", "tag", merged_spans("spans").alias("removed")), "spans")
+    cut = spark.sparkContext.broadcast(collect_bitmap(spans, F.xxhash64("id", "tag"), 1 << 27))
+    judged = rows.withColumn("fate", _fate(firsts, cut)("mark"))
+    size, none = F.octet_length("text").cast("long"), F.array().cast(spans.schema["removed"].dataType)
+    settled = judged.where("fate != 'cut'").select("doc", "text", F.when(
+        (F.col("fate") == "copy") & (size >= length), F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))
+        .otherwise(none).alias("removed"))
+    looked_up = (judged.where("fate = 'cut'").join(spans, ["id", "tag"], "left")
+                 .select("doc", "text", F.coalesce("removed", none).alias("removed")))
+    return settled.union(looked_up).select("doc", "removed", without_spans("text", "removed").alias("kept"))

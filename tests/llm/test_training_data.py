@@ -19,7 +19,7 @@ from tessera.llm.minhash_dedup import near_duplicates, rare_shingle_pairs, rare_
 from tessera.llm.packing import best_fit, pack_documents
 from tessera.llm.quality_rules import keep_good, quality_of
 from tessera.llm.queries import line_copies
-from tessera.llm.repeat_removal import remove_repeats
+from tessera.llm.repeat_removal import GRAM, maximal_repeats, remove_repeats
 from tessera.llm.source_mixing import mix_sources, mixing_plan, with_copies
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tag int, id string, hash long"
@@ -126,10 +126,46 @@ def test_repeated_bytes(spark, rows):
         gone = {q for p in range(len(data) - 49) if first[data[p:p + 50]] < order(i) for q in range(p, p + 50)}
         want.append((str(i), bytes(b for p, b in enumerate(data) if p not in gone)))
     got = remove_repeats(make_docs(spark, rows)).collect()
-    assert sorted((str(r["doc_id"]), bytes(r["kept"])) for r in got) == sorted(want)
+    assert sorted((str(r["doc"]["doc_id"]), bytes(r["kept"])) for r in got) == sorted(want)
+    for r in got:
+        data, spans = (r["doc"]["text"] or "").encode(), r["removed"]
+        assert len(r["kept"]) == len(data) - sum(s["end"] - s["start"] for s in spans)
+        assert all(a["end"] < b["start"] for a, b in zip(spans, spans[1:]))
     assert remove_repeats(make_docs(spark, rows).limit(0)).count() == 0
 
 
+def test_maximal_repeats_have_all_occurrences():
+    """Every string that several anchors share and that no neighbouring byte extends for all of them."""
+    rng = np.random.default_rng(5)
+    count, reach, length = 40, 50 - GRAM, 50
+    around = np.tile(rng.integers(0, 2, 2 * reach), (count, 1))
+    around[rng.random(around.shape) < 0.03] = 2
+    before, after = rng.choice([reach, reach, 20, 3], count), rng.choice([length, length, 45, 30], count)
+    around[:, :reach][np.arange(reach) >= before[:, None]] = 0
+    around[:, reach:][np.arange(reach) >= after[:, None] - GRAM] = 0
+    around[-4:], before[-4:], after[-4:] = around[0], before[0], after[0]
+    rows = {"hash": np.repeat(np.array([7, 9], np.uint64), count // 2), "before": before.astype(np.uint8),
+            "after": after.astype(np.uint8), "bytes": around.astype(np.uint8)}
+
+    def group(i, back, ahead):
+        return frozenset(j for j in range(count) if rows["hash"][j] == rows["hash"][i] and before[j] >= back and after[j] >= ahead
+                         and (around[i, :back] == around[j, :back]).all()
+                         and (around[i, reach:reach + ahead - GRAM] == around[j, reach:reach + ahead - GRAM]).all())
+
+    want = set()
+    for i in range(count):
+        for back in range(before[i] + 1):
+            for ahead in range(max(GRAM, length - back), after[i] + 1):
+                own = group(i, back, ahead)
+                wider = [group(i, back + 1, ahead)] if back < before[i] else []
+                wider += [group(i, back, ahead + 1)] if ahead < after[i] else []
+                if len(own) > 1 and own not in wider:
+                    want.add((back, ahead, own))
+    got = [(back, ahead, frozenset(own[group == g].tolist())) for back, ahead, group, own in maximal_repeats(rows, length)
+           for g in np.unique(group)]
+    assert len(got) == len(set(got)) > 10 and set(got) == want
+
+
 def test_repeated_lines(spark, rows):
     docs = make_docs(spark, rows)
     out = {r["doc_id"]: r for r in drop_repeated_lines(docs).collect()}
