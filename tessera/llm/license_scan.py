@@ -3,7 +3,9 @@
 A logistic regression over word n-grams is trained on notices, varied at random, against paragraphs of
 the corpus. Two more classes hold what is no licence and what talks like one but matches no family, so
 odd wordings come out as ``unknown`` rather than as the nearest family. Probabilities are calibrated on
-held-out examples, and a family is only reported when the paragraph also holds most of one of its notices.
+held-out examples, and a family is only reported when the paragraph also holds most of one of its notices,
+with the same qualifying words: "Lesser" or "NonCommercial" makes another licence of an otherwise equal notice.
+A notice of three words or fewer must begin or end a sentence or line; within a sentence it is ordinary text.
 
 Each line is read alone, and so are the words around each line break, as many to either side as the longest
 notice has. A wrapped notice lies whole in such a stretch, however many lines it takes. Blank lines end it.
@@ -24,6 +26,8 @@ from tessera.llm.text_arrays import TextSlice, Words, _runs, lines, mix, range_h
 
 #: Customary short notices by licence family.
 NOTICES = {
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3",
+             "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -31,11 +35,18 @@ NOTICES = {
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3",
             "under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 3"],
+    "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 3",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "mit": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
@@ -43,6 +54,8 @@ NOTICES = {
     "public-domain": ["This is free and unencumbered software released into the public domain",
                       "Dedicated to the public domain under CC0 1.0"],
 }
+#: Words that tell a licence from its relatives.
+QUALIFIERS = ["affero", "lesser", "nc", "nd", "noncommercial", "noderivatives", "noderivs", "sa", "sharealike", "v 1", "version 1"]
 CLASSES = [*NOTICES, "unknown", "none"]
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -106,12 +119,21 @@ def _slice_of(texts: list[str]) -> TextSlice:
     return next(text_slices(pa.array(["\n".join(t.replace("\n", " ") or " " for t in texts)]), 1 << 40))
 
 
+class Template(NamedTuple):
+    """A customary notice: its family, the places of its n-grams and qualifiers in the vocabulary, its length in words."""
+
+    label: int
+    grams: np.ndarray
+    qualifiers: np.ndarray
+    words: int
+
+
 class LicenseModel(NamedTuple):
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
-    notices: list[tuple[int, np.ndarray]]
-    longest: int
+    templates: list[Template]
+    qualifiers: np.ndarray
 
     def probabilities(self, line: np.ndarray, gram: np.ndarray, count: int) -> np.ndarray:
         score = np.tile(self.bias, (count, 1))
@@ -131,13 +153,14 @@ def train(background: list[str], copies: int = 60, steps: int = 300, seed: int =
     for label, notices in enumerate(NOTICES.values()):
         for notice in notices:
             for _ in range(copies):
-                words = [w for w in notice.split() if rng.random() > 0.08]
+                words = [w for w in notice.split() if rng.random() > 0.08 or any(q in QUALIFIERS for q in w.lower().split("-"))]
                 examples.append((" ".join([*some(12), *words, *some(12)]), label))
     for _ in range(copies * 5):
         examples.append((" ".join([*some(6), "license", *rng.choice(every, rng.integers(3, 12)), *some(6)]), len(CLASSES) - 2))
     grams = lambda t: np.unique(_grams(_slice_of([t]))[0].value)
-    notices = [(label, grams(n)) for label, group in enumerate(NOTICES.values()) for n in group]
-    vocabulary = np.unique(np.concatenate([g for _, g in notices]))
+    notices = [(label, grams(n), len(_grams(_slice_of([n]))[1])) for label, group in enumerate(NOTICES.values()) for n in group]
+    qualifiers = np.unique([_grams(_slice_of([q]))[0].value[-1] for q in QUALIFIERS])
+    vocabulary = np.unique(np.concatenate([qualifiers, *(g for _, g, _ in notices)]))
     text, count = _slice_of([t for t, _ in examples]), len(examples)
     hits, start = _hits(text, vocabulary)
     line, gram = _inside(hits, *_line_words(lines(text), start), len(vocabulary))
@@ -158,9 +181,10 @@ def train(background: list[str], copies: int = 60, steps: int = 300, seed: int =
         bias -= 2.0 * error.mean(axis=0)
     loss = {s: -np.log((chances(held, s) * y[held]).sum(axis=1) + 1e-12).mean() for s in (0.5, 0.75, 1.0, 1.5, 2.0, 3.0)}
     scale = min(loss, key=loss.get)
+    place = lambda values: np.searchsorted(vocabulary, values)
     return LicenseModel(vocabulary, weights * scale, bias * scale,
-                        [(label, np.searchsorted(vocabulary, g)) for label, g in notices],
-                        max(len(_grams(_slice_of([n]))[1]) for group in NOTICES.values() for n in group))
+                        [Template(label, place(g), place(np.intersect1d(g, qualifiers)), size) for label, g, size in notices],
+                        place(qualifiers))
 
 
 class Notice(NamedTuple):
@@ -183,12 +207,30 @@ def _extent(hits: Grams, notice: np.ndarray, begin: int, end: int) -> tuple[int,
     return (int(own.first[0]), int(own.last[-1])) if len(own.first) else (begin, end)
 
 
+def _mid_sentence(text: TextSlice, start: np.ndarray, begin: int, end: int) -> bool:
+    """Whether only spaces stand between the words ``begin`` to ``end`` and the words on both sides."""
+    def runs_on(word: int) -> bool:
+        gap = text.data[start[word - 1]:start[word]] if 0 < word < len(start) else text.data[:0]
+        gap = gap[~_LETTER[gap]]
+        return len(gap) > 0 and bool((gap == 32).all())
+    return runs_on(begin) and runs_on(end)
+
+
 def _notices(text: TextSlice, model: LicenseModel, least: float, overlap: float) -> Iterator[tuple[int, Notice]]:
     """(line, notice) for each notice of a slice, with the line it begins on."""
     hits, start = _hits(text, model.vocabulary)
     threes = hits.where(hits.last - hits.first == 3)
+    qualifiers = hits.where(np.isin(hits.value, model.qualifiers))
     line, unknown = lines(text), len(CLASSES) - 2
 
+    def confirmed(template: Template, begin: int, end: int) -> bool:
+        """Whether the words, and the three to either side, qualify the licence as the template does."""
+        own = qualifiers.value[(qualifiers.first >= begin - 3) & (qualifiers.last <= end + 3)]
+        return np.array_equal(np.unique(own), template.qualifiers)
+
+    def ordinary(template: Template, begin: int, end: int) -> bool:
+        return template.words <= 3 and _mid_sentence(text, start, begin, end)
+
     def likely(begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(begin, end, n-grams, chances) of the spans that read like a notice."""
         span, gram = _inside(hits, begin, end, len(model.vocabulary))
@@ -200,21 +242,40 @@ def _notices(text: TextSlice, model: LicenseModel, least: float, overlap: float)
 
     begin, end = _line_words(line, start)
     line_of = lambda word: int(np.searchsorted(end, word, side="right"))
+
+    def plain_without(i: int, low: int, high: int) -> bool:
+        """Whether line ``i`` is no notice once the words ``low`` to ``high`` are left out."""
+        rest = hits.where((hits.first >= begin[i]) & (hits.last <= end[i]) & ((hits.last <= low) | (hits.first >= high)))
+        gram = np.unique(rest.value)
+        return not len(gram) or model.probabilities(np.zeros(len(gram), int), gram, 1)[0, -1] >= 1 - least
+
     single: dict[int, Notice] = {}
     for first, last, own, chance in likely(begin, end):
         best = int(chance[:-1].argmax())
-        near, notice = max(((np.isin(g, own).mean(), i) for i, (label, g) in enumerate(model.notices) if label == best), default=(0.0, 0))
-        known = near >= overlap and chance[best] >= least
-        place = _extent(threes, model.notices[notice][1], first, last) if known else (first, last)
+        near, nearest = max(((np.isin(t.grams, own).mean(), i) for i, t in enumerate(model.templates) if t.label == best), default=(0.0, 0))
+        known, place, template = near >= overlap and chance[best] >= least, (first, last), model.templates[nearest]
+        if known:
+            place = _extent(threes, template.grams, first, last)
+            if ordinary(template, *place):
+                continue
+            known = confirmed(template, *place)
         single[line_of(first)] = Notice(*place, best if known else unknown, float(chance[best]), float(near))
     wrapped = set()
-    for first, last, own, _ in likely(*_around_breaks(line, begin, end, model.longest)):
-        for label, g in model.notices:
-            near = np.isin(g, own).mean()
+    for first, last, own, _ in likely(*_around_breaks(line, begin, end, max(t.words for t in model.templates))):
+        for template in model.templates:
+            label, near = template.label, np.isin(template.grams, own).mean()
             if near < overlap:
                 continue
-            place = _extent(threes, g, first, last)
-            if line_of(place[0]) == line_of(place[1] - 1):
+            place = _extent(threes, template.grams, first, last)
+            over = range(line_of(place[0]), line_of(place[1] - 1) + 1)
+            if len(over) == 1:
+                continue
+            if ordinary(template, *place):
+                for i in over:
+                    if i in single and single[i].label == unknown and plain_without(i, *place):
+                        del single[i]
+                continue
+            if not confirmed(template, *place):
                 continue
             gram = np.unique(hits.value[(hits.first >= place[0]) & (hits.last <= place[1])])
             chance = model.probabilities(np.zeros(len(gram), int), gram, 1)[0, label]

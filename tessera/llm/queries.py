@@ -40,8 +40,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with weights 1, 2, 3 takes, repeats counted."""
     docs = read_table(spark, tables_dir, "documents")
-    return (with_copies(docs, mixing_plan(docs)).withColumn("size", word_count("text"))
-            .select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken")))
+    return (with_copies(docs, mixing_plan(docs)).withColumn("size", word_count("doc.text"))
+            .select("doc.doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken")))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,20 +80,21 @@ def mixing_plan(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """Every document with a struct ``mix``: its source's plan and the number of ``copies`` taken.
+    """(doc, mix): every input row as a struct, and its source's plan with the number of ``copies`` taken.
 
     A source's words come within one document of its target. Rows that share a key are taken
     together. Documents without words weigh nothing and follow their hash like all others.
+    Columns of any name may be there.
     """
-    terms = F.struct(*[plan[c] for c in plan.columns])
-    terms = plan.select(plan["source"].alias("_mix_source"), terms.alias("mix"))
-    joined = docs.join(terms, docs[source].eqNullSafe(terms["_mix_source"]), "left").drop("_mix_source")
-    copies = F.col("mix.repeats") + (_hash(docs[key]) < F.col("mix.threshold")).cast("long")
-    return joined.withColumn("mix", F.col("mix").withField("copies", copies))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[source].alias("of"), _hash(docs[key]).alias("hash"))
+    terms = plan.select(plan["source"].alias("planned"), F.struct(*[plan[c] for c in plan.columns]).alias("mix"))
+    copies = F.col("mix.repeats") + (F.col("hash") < F.col("mix.threshold")).cast("long")
+    return (rows.join(terms, rows["of"].eqNullSafe(terms["planned"]), "left")
+            .select("doc", F.col("mix").withField("copies", copies).alias("mix")))
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, columns unchanged."""
+    """The mixed corpus: each document as often as the mix takes it, columns unchanged, whatever their names."""
     mixed = with_copies(docs, mixing_plan(docs, key, source, text, **options), key, source)
-    return (mixed.where("mix.copies > 0").withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))))
-            .drop("mix"))
+    return (mixed.where("mix.copies > 0")
+            .select("doc", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).select("doc.*"))

@@ -7,20 +7,22 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.chat_format import format_chats, loss_text, read_turns
 from tessera.llm.embedding_dedup import linked_vectors
 from tessera.llm.language_model import score_texts
-from tessera.llm.license_scan import sample_paragraphs, scan_licenses
-from tessera.llm.line_dedup import drop_repeated_lines
+from tessera.llm.license_scan import CLASSES, _notices, sample_paragraphs, scan_licenses, train
+from tessera.llm.line_dedup import cut_repeated_lines, drop_repeated_lines
 from tessera.llm.minhash_dedup import near_duplicates, rare_shingle_pairs, rare_shingles
 from tessera.llm.packing import best_fit, pack_documents
 from tessera.llm.quality_rules import keep_good, quality_of
 from tessera.llm.queries import line_copies
 from tessera.llm.repeat_removal import GRAM, maximal_repeats, remove_repeats
 from tessera.llm.source_mixing import mix_sources, mixing_plan, with_copies
+from tessera.llm.text_arrays import text_slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tag int, id string, hash long"
 
@@ -236,7 +238,7 @@ def test_mix(spark, rows):
     assert set(targets) == set(size)
     assert sum(t for _, t in targets.values()) == pytest.approx(sum(s for s, _ in targets.values()))
     assert all(t <= 3 * s for s, t in targets.values())
-    copies = with_copies(docs, plan).select("doc_id", "mix.copies").collect()
+    copies = with_copies(docs, plan).select("doc.doc_id", "mix.copies").collect()
     assert mix_sources(docs).count() == sum(r["copies"] for r in copies)
     assert mix_sources(docs.limit(0)).count() == 0
 
@@ -266,6 +268,47 @@ def test_wrapped_licenses(spark):
     assert not any(got[i]["families"] for i, _, _ in prose)
 
 
+@pytest.fixture(scope="module")
+def families():
+    """Families that a classifier trained without Spark finds in one text."""
+    model = train([f"an ordinary line about matter number {i} and all that it holds" for i in range(300)])
+    return lambda text: [CLASSES[n.label] for s in text_slices(pa.array([text])) for _, n in _notices(s, model, 0.5, 0.6)]
+
+
+# The notices below are made up for the test; most of their wordings are not among the library's templates.
+@pytest.mark.parametrize("text, family", [
+    ("This is free software under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "lgpl"),
+    ("GNU Lesser General Public License as published by the Free Software Foundation", "lgpl"),
+    ("Use it under the GNU Affero General Public License as published by the Free Software Foundation", "agpl"),
+    ("Licensed under CC BY-ND 4.0.", "cc-by-nd"),
+    ("Licensed under CC BY-NC-SA 4.0.", "cc-by-nc-sa"),
+    ("Text and pictures are licensed under CC BY-NC-ND 3.0.", "cc-by-nc-nd"),
+    ("Text and pictures are licensed under CC BY 3.0.", "cc-by"),
+    ("Licensed under the Apache License, Version 1.1", "unknown"),
+    ("SPDX-License-Identifier: MIT", "unknown"),
+    ("This program is licensed under the GNU General Public License, version 2", "gpl"),
+    ("This work is licensed under the GNU\nAffero General Public License, version 3", "agpl"),
+    ("Copyright Example Press. All rights reserved.", "proprietary"),
+    ("All rights reserved by Example Press", "proprietary"),
+    ("He said that all rights reserved for citizens were lost in 1933.", None),
+    ("They lost all rights\nreserved for them.", None),
+])
+def test_related_licenses_are_told_apart(families, text, family):
+    assert families(text) == ([] if family is None else [family])
+
+
+def test_clashing_column_names(spark):
+    names = ["mix", "_mix_source", "removed_runs", "removed", "kept", "_id", "_tag", "_own_tag", "doc", "id", "tag", "mark", "hash", "copies", "of"]
+    line = "a line of words that comes back in later texts " * 6
+    docs = spark.createDataFrame([(i, f"{line}\nnumber {i}", "s", *range(len(names))) for i in range(3)],
+                                 ["doc_id", "text", "source", *names])
+    own = [tuple(range(len(names)))] * 3
+    assert [tuple(r[n] for n in names) for r in mix_sources(docs).collect()] == own
+    for cut in (cut_repeated_lines(docs), remove_repeats(docs)):
+        assert [tuple(r["doc"][n] for n in names) for r in cut.collect()] == own
+    assert sorted(r["text"].count("later") for r in drop_repeated_lines(docs).collect()) == [0, 0, 6]
+
+
 def test_sampled_paragraphs_come_from_the_whole_text():
     text = "\n".join(f"paragraph {i}" for i in range(1000))
     got = [int(p.split()[1]) for p in sample_paragraphs(text, 20)]
