@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm.line_dedup import drop_repeated_lines
+from tessera.llm.line_dedup import cut_repeated_lines
 from tessera.llm.minhash_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import keep_good
@@ -26,10 +26,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_line_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which no word is left go."""
     ship_package(spark)
-    cut = drop_repeated_lines(docs)
-    left = F.col("removed_runs").isNull() | F.col("text").rlike("[^ \\x09-\\x0D]")
-    return (cut.where(left).withColumn("n_chars", F.when(F.col("removed_runs").isNull(), F.col("n_chars"))
-                                       .otherwise(F.length("text").cast("long"))).select(docs.columns))
+    text, whole = F.col("doc.text"), F.col("removed_runs").isNull()
+    size = F.when(whole, F.col("doc.n_chars")).otherwise(F.length(text).cast("long"))
+    return (cut_repeated_lines(docs).where(whole | text.rlike("[^ \\x09-\\x0D]"))
+            .select(F.col("doc").withField("n_chars", size).alias("doc")).select("doc.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
