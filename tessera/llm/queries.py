@@ -10,7 +10,7 @@ from tessera.llm.decontaminate import find_leaks
 from tessera.llm.embedding_dedup import linked_vectors
 from tessera.llm.language_model import score_texts
 from tessera.llm.license_scan import scan_licenses
-from tessera.llm.line_dedup import drop_repeated_lines
+from tessera.llm.line_dedup import cut_runs, maximal_runs
 from tessera.llm.minhash_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.periodic_runs import periodic_runs
@@ -55,9 +55,9 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, however short, and the runs cut."""
+    """Every document without the runs of lines that start at an earlier place too, however short, and those runs."""
     docs = read_table(spark, tables_dir, "documents")
-    return drop_repeated_lines(docs, min_words=1).select("doc_id", "removed_runs", "text")
+    return cut_runs(docs, maximal_runs(docs)).select("doc.doc_id", "removed_runs", "doc.text")
 
 
 def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

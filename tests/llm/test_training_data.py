@@ -194,6 +194,25 @@ def test_short_repeated_lines(spark, rows, tmp_path):
     assert {r["doc_id"]: r["text"] for r in line_copies(spark, str(tmp_path)).collect()} == want
 
 
+def test_removed_runs_are_maximal(spark, tmp_path):
+    """Every run of lines that also starts earlier, unless a longer one of the same text holds it."""
+    rng = np.random.default_rng(11)
+    passage = [f"line {i} of a passage" for i in range(23)]
+    texts = [[f"word {w}" for w in rng.integers(0, 3, rng.integers(1, 14))] for _ in range(12)]
+    texts += [passage, passage[3:20], ["own"] + passage[:11] + passage[5:], passage[7:], passage]
+    make_docs(spark, [(i, "\n\n".join(t), None) for i, t in enumerate(texts)]).write.parquet(str(tmp_path / "documents.parquet"))
+    seen, want = set(), {}
+    for i, lines in enumerate(texts):
+        ends = []
+        for start in range(len(lines)):
+            runs = [tuple(lines[start:end]) for end in range(start + 1, len(lines) + 1)]
+            ends.append(start + sum(run in seen for run in runs))
+            seen.update(runs)
+        want[i] = [(s, e - s) for s, e in enumerate(ends) if e > max([s, *ends[:s]])]
+    got = {r["doc_id"]: [tuple(run) for run in r["removed_runs"] or []] for r in line_copies(spark, str(tmp_path)).collect()}
+    assert got == want and max(n for runs in got.values() for _, n in runs) == 23
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((30, 64))
