@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tessera.llm.batches import bound_batches
+from tessera.functions.batches import bound_batches
 from tessera.llm.native import let
 from tessera.llm.text_arrays import TextSlice, range_hashes, text_array, text_slices, window_hashes, words
 from tessera.session import cut_lineage

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tessera.llm.batches import bound_batches
+from tessera.functions.batches import bound_batches
 from tessera.llm.text_arrays import TextSlice, mix, range_hashes, text_slices, words
 from tessera.session import cut_lineage
 

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tessera.llm.batches import bound_batches
+from tessera.functions.batches import bound_batches
 from tessera.llm.bitmaps import collect_bitmap, filter_batch
 from tessera.llm.components import connected_components
 from tessera.llm.text_arrays import mix, range_hashes, text_slices, window_hashes, words

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from tessera.llm.batches import bound_batches
+from tessera.functions.batches import bound_batches
 from tessera.llm.text_arrays import TextSlice, range_hashes, text_array, text_slices, words
 
 #: A prime of the form 15 * 2**27 + 1 with primitive root 31; products of two residues fit in 64 bits.

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from tessera.llm.batches import bound_batches
+from tessera.functions.batches import bound_batches
 from tessera.llm.bitmaps import collect_bitmap, filter_batch, may_contain
 from tessera.llm.text_arrays import TextSlice, range_hashes, text_slices
 from tessera.session import cut_lineage

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.batches import bound_batches
 from tessera.functions.embedders import DEFAULT_EMBEDDER
 from tessera.functions.vectors import has_dimension, is_zero_vector
 from tessera.session import cut_lineage
@@ -25,6 +26,7 @@ INDEX_COLUMNS = ("chunk_id", "source", "page", "chunk_no", "text", "n_chars", "e
 def index_rows(latest: DataFrame, embedder=DEFAULT_EMBEDDER, size: int = CHUNK_SIZE,
                overlap: int = CHUNK_OVERLAP) -> tuple[DataFrame, DataFrame]:
     """(chunk rows with vectors, report of unreadable files) for a table of latest files."""
+    bound_batches(latest.sparkSession)
     pages = extract_pages(latest.withColumn("file_modified", F.col("modification_time")), keep=("file_modified",))
     chunks = chunk_ids(split_pages(pages, size, overlap))
     rows = embedder.embed(chunks, "text", "embedding").withColumn("embed_model", F.lit(embedder.name))
