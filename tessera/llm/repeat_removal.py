@@ -26,7 +26,7 @@ from tessera.llm.text_arrays import TextSlice, range_hashes, text_slices
 from tessera.session import cut_lineage
 
 GRAM = 24
-SLICE_BYTES, SLICES = 1 << 19, 8  # text is read in slices, and a few of them are sorted together
+SLICE_BYTES, SLICES = 1 << 18, 8  # text is read in slices, and a few of them are sorted together
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -155,11 +155,14 @@ def _contexts(length: int, bits: int, wanted, firsts):
                 for name, value in zip(rows, (hashes, ids[doc + text.first], tags[doc + text.first], position - text.offsets[doc], before,
                                               after, _surroundings(text, position, before, after, reach), same + before.astype(np.uint64))):
                     rows[name].append(value)
-            all_ = {name: np.concatenate(parts) for name, parts in rows.items() if parts}
+            # one column at a time is joined and sorted, so that the rows are in memory about once
+            all_ = {name: np.concatenate(parts) for name in list(rows) if (parts := rows.pop(name))}
+            parts = None
             if not all_ or not len(all_["hash"]):
                 continue
             order = np.lexsort((all_["id"], all_["same"], all_["hash"]))
-            all_ = {name: values[order] for name, values in all_.items()}
+            for name in all_:
+                all_[name] = all_[name][order]
             fresh = np.concatenate([[True], (all_["hash"][1:] != all_["hash"][:-1]) | (all_["same"][1:] != all_["same"][:-1])])
             later = all_["id"] > all_["id"][np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
             out: dict[str, list] = {name: [] for name in ["bucket", "n", "anchors", "done"]}
@@ -172,7 +175,7 @@ def _contexts(length: int, bits: int, wanted, firsts):
                 out["done"].append(np.stack([done["id"], done["tag"], span]).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(out["bucket"], pa.int32()), pa.array(out["n"], pa.int32()),
                                               pa.array(out["anchors"], pa.binary()), pa.array(out["done"], pa.binary())], list(out))
-            rows = all_ = out = None
+            all_ = out = order = fresh = later = done = None
             pa.default_memory_pool().release_unused()
     return run
 
@@ -318,12 +321,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     Later copies of a whole text are settled by its hash and take no further part. Only texts that lose a
     part are shuffled; the others stay where they are. The filter of repeated anchors
     has ``2 ** filter_bits`` bits at every input size: when it fills up, more anchors travel, and the
-    result stays the same. A group holds each distinct surrounding of one anchor once per 4 MB of input.
+    result stays the same. A group holds each distinct surrounding of one anchor once per 2 MB of input.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(4, min((parts - 1).bit_length() + 3, filter_bits - 15))  # eight groups a partition or more: a group is sorted in memory
+    bits = max(4, min((parts - 1).bit_length() + 4, filter_bits - 15))  # sixteen groups a partition or more: a group is sorted in memory
     content = F.coalesce(docs[text], F.lit(""))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), content.alias("text"), F.xxhash64(content).alias("tag"),
                        F.coalesce(docs[key].cast("long"), F.lit((1 << 63) - 1)).alias("id")).withColumn("mark", F.xxhash64("id", "tag"))

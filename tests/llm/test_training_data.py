@@ -3,8 +3,10 @@
 import hashlib
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from tessera.llm.minhash_dedup import near_duplicates, rare_shingle_pairs, rare_
 from tessera.llm.packing import best_fit, pack_documents
 from tessera.llm.quality_rules import keep_good, quality_of
 from tessera.llm.queries import line_copies
-from tessera.llm.repeat_removal import GRAM, maximal_repeats, remove_repeats
+from tessera.llm.repeat_removal import GRAM, _contexts, maximal_repeats, remove_repeats
 from tessera.llm.source_mixing import mix_sources, mixing_plan, with_copies
 from tessera.llm.text_arrays import text_slices
 
@@ -342,3 +344,18 @@ def test_licenses(spark, rows):
     assert got[100] == ["mit"] and got[101] == ["cc-by-nc"] and got[102] in ([], ["unknown"])
     assert not any(families for i, families in got.items() if i is None or i < 100)
     assert scan_licenses(make_docs(spark, rows).limit(0)).count() == 0
+
+
+def test_repeat_removal_holds_few_anchors_at_a_time():
+    """A task's memory does not grow with the texts of a batch; these 8 MB are random letters made up for the test."""
+    letters = np.random.default_rng(5).integers(97, 123, (2000, 4096), np.uint8)
+    ids = pa.array(np.arange(len(letters)))
+    texts = pa.array([row.tobytes().decode() for row in letters])
+    everything = SimpleNamespace(value=np.full(1 << 20, 255, np.uint8))
+    batch = pa.RecordBatch.from_arrays([ids, ids, ids, texts], ["id", "tag", "mark", "text"])
+    tracemalloc.start()
+    sent = sum(sum(out.column("n").to_pylist()) for out in _contexts(50, 4, everything, everything)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sent > 400_000
+    assert peak < 80 << 20, peak >> 20
