@@ -32,6 +32,26 @@ def test_many_question_blocks_equal_one(inputs):
     assert a == b and a
 
 
+def test_more_questions_than_chunks_keep_the_questions_in_place(inputs, monkeypatch):
+    """The few chunks travel, in blocks, not the many questions; the hits are the same, ties included."""
+    questions, index = inputs
+    few = index.orderBy("chunk_id").limit(20).cache()
+    few = few.union(few.withColumn("chunk_id", F.concat("chunk_id", F.lit("-copy")))).cache()
+    many = questions.withColumn("query_id", F.explode(F.array("query_id", F.col("query_id") + 10 ** 6))).cache()
+    assert many.count() > few.count()
+    sent = []
+    monkeypatch.setattr(nearest, "_hits_of_sent_questions", lambda *a: pytest.fail("questions were sent"))
+    search = nearest._hits_in_sent_chunks
+    monkeypatch.setattr(nearest, "_hits_in_sent_chunks", lambda block, *a: sent.append(block.num_rows) or search(block, *a))
+    got = _hits(rt.knn_join(many, few, 3, block_bytes=4 * 384 * 15))
+    assert len(sent) == 3 and sum(sent) == 40
+    asked, chunks = many.orderBy("query_id").collect(), few.orderBy("chunk_id").collect()
+    scores = squared_l2_matrix(np.array([q["q_embedding"] for q in asked]), np.array([c["embedding"] for c in chunks]))
+    want = [(q["query_id"], rank + 1, chunks[i]["chunk_id"], round(float(own[i]), 12))
+            for q, own in zip(asked, scores) for rank, i in enumerate(np.argsort(own, kind="stable")[:3])]
+    assert got == want
+
+
 def test_running_hits_equal_a_full_sort(monkeypatch):
     rng = np.random.default_rng(4)
     monkeypatch.setattr(nearest, "TILE_PAIRS", 50)
