@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from tessera.functions.vectors import squared_l2_matrix
+from tessera.functions.vectors import squared_l2_matrix, squared_l2_products
 from tessera.operators import cells as cl, nearest, retrieval as rt
 from tessera.operators.questions import answer_questions
 from tessera.sources.tables import read_table
@@ -69,6 +71,21 @@ def test_running_hits_equal_a_full_sort(monkeypatch):
         assert [(q, s, c) for q, c, s in zip(*hits.result())] == want
 
 
+def test_distances_by_product_equal_the_sums_and_take_a_fraction_of_the_time():
+    rng = np.random.default_rng(5)
+    questions, chunks = (rng.normal(size=(n, 384)).astype(np.float32) for n in (900, 200))
+    chunks[:50] = questions[:50]
+    chunks[50:60] = questions[50:60] * np.float32(1.0001)
+    chunks[60, 3], chunks[61, 4] = np.inf, np.nan
+    started = time.perf_counter()
+    want = squared_l2_matrix(questions, chunks)
+    summed = time.perf_counter()
+    got = squared_l2_products(questions, chunks)
+    assert time.perf_counter() - summed < (summed - started) / 2
+    np.testing.assert_allclose(got, want, rtol=1e-11, atol=0)
+    assert (got[range(50), range(50)] == 0).all()
+
+
 def test_questions_are_searched_once(inputs, spark):
     questions, index = inputs
     read = spark.sparkContext.accumulator(0)
